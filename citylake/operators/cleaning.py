@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 
 def replace_sentinel(df: DataFrame, token: str, cols: list[str] | None = None) -> DataFrame:
@@ -38,8 +38,18 @@ def null_or_token(col: str, tokens: list[str]) -> Column:
 
 
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL, or a NaN in a floating column, in any of ``cols`` (default all)."""
-    return df.dropna(how="any", subset=cols)
+    """Drop rows with a NULL, or a NaN in a floating column, in any of ``cols`` (default all).
+
+    Written as one negated disjunction rather than ``dropna``'s conjunction of per-column
+    tests: with dozens of columns, per-column constraints multiply through the aliases of
+    later projections and can exhaust the optimizer's memory when the plan is joined.
+    """
+    names = cols or df.columns
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    bad = [
+        (F.col(c).isNull() | F.isnan(c)) if c in floating else F.col(c).isNull() for c in names
+    ]
+    return df.where(~reduce(lambda a, b: a | b, bad))
 
 
 def count_kinds(df: DataFrame, col: str, tokens: list[str], out_col: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from citylake.session import broadcast_if_bounded
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def _with_temperature(worldtemp: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def city_monthly_temperature(worldtemp: DataFrame) -> DataFrame:
         .groupBy("city", "country", "month")
         .agg(
             F.avg("averagetemperature").alias("mean_temperature"),
-            _ROWS.alias("readings"),
+            _rows().alias("readings"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
         )

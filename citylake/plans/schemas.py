@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "date": DateType(),
+}
 
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(columns: str) -> StructType:
+    """``"name type, name type, ..."`` -> a StructType of nullable fields (buildable
+    without a running session)."""
+    fields = []
+    for item in columns.split(","):
+        name, typ = item.split()
+        fields.append(StructField(name, _TYPES[typ], True))
+    return StructType(fields)
 
 
 IMMIGRATION = _schema(

@@ -12,7 +12,8 @@ from citylake.plans.tables import decode_travel
 from citylake.session import broadcast_if_bounded
 from citylake.sources.raw import CodeLists
 
-_ROWS = F.count(F.lit(1))
+def _rows():
+    return F.count(F.lit(1))
 
 
 def port_monthly_arrivals(immigration: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def port_monthly_arrivals(immigration: DataFrame) -> DataFrame:
     return immigration.groupBy("year", "month", "i94port").agg(
         F.first("i94port_city", ignorenulls=True).alias("i94port_city"),
         F.first("i94port_statecode", ignorenulls=True).alias("i94port_statecode"),
-        _ROWS.alias("arrivals"),
+        _rows().alias("arrivals"),
         F.count("depdate_todate").alias("with_departure"),
     )
 
@@ -32,7 +33,7 @@ def top_ports_by_month(immigration: DataFrame, k: int = 10) -> DataFrame:
             F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("i94port").isNotNull()
         )
         .groupBy("year", "month", "i94port")
-        .agg(_ROWS.alias("arrivals"))
+        .agg(_rows().alias("arrivals"))
     )
     ranked = top_k_per_group(
         counts, ["year", "month"], [F.col("arrivals").desc(), F.col("i94port").asc()], k
@@ -42,14 +43,14 @@ def top_ports_by_month(immigration: DataFrame, k: int = 10) -> DataFrame:
 
 def arrivals_by_citizenship(immigration: DataFrame) -> DataFrame:
     """Monthly arrivals per country of citizenship."""
-    return immigration.groupBy("year", "month", "i94cit").agg(_ROWS.alias("arrivals"))
+    return immigration.groupBy("year", "month", "i94cit").agg(_rows().alias("arrivals"))
 
 
 def arrivals_by_visa_mode(immigration: DataFrame) -> DataFrame:
     """Arrivals per visa category and travel mode, with a subtotal per visa and a grand
     total, told apart by ``level`` ('detail', 'visa', 'total')."""
     rolled = immigration.rollup("i94visa", "i94mode").agg(
-        _ROWS.alias("arrivals"), F.grouping_id().alias("gid")
+        _rows().alias("arrivals"), F.grouping_id().alias("gid")
     )
     level = (
         F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "visa").otherwise("total")
@@ -68,7 +69,7 @@ def stay_length_by_visa(immigration: DataFrame) -> DataFrame:
     """Per visa category: travelers with a known, non-negative stay, and the mean,
     shortest and longest stay in days."""
     return _stays(immigration).groupBy("i94visa").agg(
-        _ROWS.alias("travelers"),
+        _rows().alias("travelers"),
         F.avg("stay").alias("avg_stay"),
         F.min("stay").alias("min_stay"),
         F.max("stay").alias("max_stay"),
@@ -82,7 +83,7 @@ def approx_stay_quantiles(immigration: DataFrame, accuracy: int = 10000) -> Data
     return (
         _stays(immigration)
         .groupBy("i94visa")
-        .agg(_ROWS.alias("travelers"), q.alias("q"))
+        .agg(_rows().alias("travelers"), q.alias("q"))
         .select(
             "i94visa",
             "travelers",
@@ -108,7 +109,7 @@ def open_departures_by_port(immigration: DataFrame) -> DataFrame:
     """Per port: arrivals, those without a departure date, and their share."""
     return (
         immigration.groupBy("i94port")
-        .agg(_ROWS.alias("arrivals"), F.count_if(F.col("depdate_todate").isNull()).alias("open"))
+        .agg(_rows().alias("arrivals"), F.count_if(F.col("depdate_todate").isNull()).alias("open"))
         .withColumn("open_share", F.col("open") / F.col("arrivals"))
     )
 
@@ -119,7 +120,7 @@ def airline_arrival_share(immigration: DataFrame, airline: DataFrame) -> DataFra
     counts = (
         immigration.where(F.col("airline").isNotNull())
         .groupBy("airline")
-        .agg(_ROWS.alias("arrivals"))
+        .agg(_rows().alias("arrivals"))
     )
     # One row per distinct code; the code space of two-character carrier codes bounds
     # this window's single partition.
@@ -135,13 +136,13 @@ def airline_arrival_share(immigration: DataFrame, airline: DataFrame) -> DataFra
 def traveler_age_gender(immigration: DataFrame) -> DataFrame:
     """Arrivals per gender and ten-year age band (floor(age / 10) * 10)."""
     band = (F.floor(F.col("i94bir") / 10) * 10).cast("int")
-    return immigration.groupBy("gender", band.alias("age_band")).agg(_ROWS.alias("arrivals"))
+    return immigration.groupBy("gender", band.alias("age_band")).agg(_rows().alias("arrivals"))
 
 
 def arrivals_by_destination_state(immigration: DataFrame) -> DataFrame:
     """Per destination state: arrivals and distinct entry ports used."""
     return immigration.groupBy("i94addr").agg(
-        _ROWS.alias("arrivals"), F.countDistinct("i94port").alias("ports")
+        _rows().alias("arrivals"), F.countDistinct("i94port").alias("ports")
     )
 
 
@@ -165,7 +166,7 @@ def unmapped_travel_codes(travel: DataFrame, codes: CodeLists) -> DataFrame:
     against the code lists only see distinct codes."""
     parts = []
     for role, col, attr, numeric in _ROLES:
-        counts = travel.groupBy(F.col(col).alias("raw")).agg(_ROWS.alias("records"))
+        counts = travel.groupBy(F.col(col).alias("raw")).agg(_rows().alias("records"))
         missing = unmatched_codes(counts, "raw", getattr(codes, attr), "value", numeric)
         text = whole_number_text("raw") if numeric else F.col("raw")
         parts.append(missing.select(F.lit(role).alias("role"), text.alias("code"), "records"))
@@ -186,7 +187,7 @@ def duplicate_travel_records(travel: DataFrame) -> DataFrame:
     return (
         travel.groupBy(F.col("cicid").try_cast("bigint").alias("cicid"))
         .agg(
-            _ROWS.alias("copies"),
+            _rows().alias("copies"),
             F.countDistinct("src_file").cast("int").alias("files"),
             F.min(image).alias("lo"),
             F.max(image).alias("hi"),
@@ -214,7 +215,7 @@ def late_travel_records(travel: DataFrame) -> DataFrame:
         _arrival_month_differs(travel)
         .where(F.col("late"))
         .groupBy("src_file", "arr_year", "arr_month")
-        .agg(_ROWS.alias("records"))
+        .agg(_rows().alias("records"))
     )
 
 
@@ -239,7 +240,7 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
     arr_ok = arr.isNotNull() & ~F.isnan(arr) & (arr != 0)
     dep_ok = dep.isNotNull() & ~F.isnan(dep) & (dep != 0)
     # Extra copies of identical rows within a file: rows minus distinct rows, per file.
-    copies = travel.groupBy(*travel.columns).agg(_ROWS.alias("n")).agg(
+    copies = travel.groupBy(*travel.columns).agg(_rows().alias("n")).agg(
         F.sum(F.col("n") - 1).alias("repeated_in_file")
     )
     flags = rows.agg(
@@ -267,7 +268,7 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
     # Rows whose id occurs in more than one file, summed over ids.
     across = (
         travel.groupBy("cicid")
-        .agg(F.countDistinct("src_file").alias("files"), _ROWS.alias("n"))
+        .agg(F.countDistinct("src_file").alias("files"), _rows().alias("n"))
         .agg(F.sum(F.when(F.col("files") > 1, F.col("n"))).alias("repeated_across_files"))
     )
     both = flags.unionByName(copies, allowMissingColumns=True).unionByName(
@@ -283,15 +284,15 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
 def reconcile_travel_counts(travel: DataFrame, codes: CodeLists) -> DataFrame:
     """Per batch file: rows received, distinct rows received, rows the Immigration build
     produces from the file, and the difference (processed - received)."""
-    received = travel.groupBy("src_file").agg(_ROWS.alias("received"))
+    received = travel.groupBy("src_file").agg(_rows().alias("received"))
     distinct_received = (
-        travel.distinct().groupBy(F.col("src_file").alias("__f1")).agg(_ROWS.alias("distinct_received"))
+        travel.distinct().groupBy(F.col("src_file").alias("__f1")).agg(_rows().alias("distinct_received"))
     )
     processed = (
         decode_travel(travel, codes)
         .distinct()
         .groupBy(F.col("src_file").alias("__f2"))
-        .agg(_ROWS.alias("processed"))
+        .agg(_rows().alias("processed"))
     )
     return (
         received.join(distinct_received, F.col("src_file").eqNullSafe(F.col("__f1")), "left")
