@@ -54,12 +54,13 @@ TREND_COLUMNS = PANEL_COLUMNS + [
 ]
 
 
-def _flow_counts(immigration: DataFrame, by: list[str]) -> DataFrame:
-    """Arrival and departure counts per (``by``, day, port).
+def flow_side_counts(immigration: DataFrame, by: list[str]) -> DataFrame:
+    """Arrival and departure counts per (``by``, day, port, ``unpaired``).
 
     Each record contributes an arrival at its arrival date and a departure at its
     departure date. Groups with a NULL day or port never pair with the other side, so
-    they are kept apart by a side tag.
+    they are kept apart by the side tag ``unpaired`` ('arr' or 'dep'; NULL for groups
+    that pair). Counts of several inputs can be added up by the same key.
     """
     side = F.col("side")
     sides = immigration.select(
@@ -83,13 +84,15 @@ def _flow_counts(immigration: DataFrame, by: list[str]) -> DataFrame:
         ),
     )
     unpaired = F.when(F.col("flow_date").isNull() | F.col("i94port").isNull(), side)
-    return (
-        sides.groupBy(*by, "flow_date", *PORT_COLUMNS, unpaired.alias("unpaired"))
-        .agg(F.sum("a").alias("cntarr"), F.sum("d").alias("cntdep"))
-        .drop("unpaired")
+    return sides.groupBy(*by, "flow_date", *PORT_COLUMNS, unpaired.alias("unpaired")).agg(
+        F.sum("a").alias("cntarr"), F.sum("d").alias("cntdep")
     )
 
 
+def _flow_counts(immigration: DataFrame, by: list[str]) -> DataFrame:
+    return flow_side_counts(immigration, by).drop("unpaired")
+
+
 def daily_port_flows(immigration: DataFrame) -> DataFrame:
     """One row per day and entry port with arrivals (``cntarr``) and departures
     (``cntdep``), 0 for a missing side. Days or ports that are NULL never pair, so they

@@ -194,6 +194,12 @@ def build_pollution(air_quality: DataFrame) -> DataFrame:
     The date is typed last, so a malformed date does not drop its row; it is stored as
     NULL.
     """
+    return pollution_rows(air_quality, remove_repeats=True)
+
+
+def pollution_rows(air_quality: DataFrame, remove_repeats: bool) -> DataFrame:
+    """The Pollution rules, optionally without removing repeated rows (for a stream whose
+    rows are known to be distinct)."""
     cols = [
         F.col("source_row").alias("no"),
         F.col("state_code"),
@@ -208,7 +214,8 @@ def build_pollution(air_quality: DataFrame) -> DataFrame:
     for g in GASES:
         cols.append(F.col(f"{g}_units"))
         cols += [text_to_double(f"{g}_{m}").alias(f"{g}_{m}") for m in _MEASURES]
-    complete = drop_incomplete(air_quality.select(*cols).distinct())
+    renamed = air_quality.select(*cols)
+    complete = drop_incomplete(renamed.distinct() if remove_repeats else renamed)
     typed = complete.withColumn("date_local", parse_date_text("date_local"))
     return with_year_month(typed, "date_local")
 
