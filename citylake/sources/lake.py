@@ -57,6 +57,13 @@ def read_partition(
     return df
 
 
+def read_leaf_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Read the files matching ``pattern`` (a glob under ``root``, such as
+    ``year=2016/month=*/*.parquet``) while keeping the partition columns that the folder
+    names above the files carry."""
+    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{pattern}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:
