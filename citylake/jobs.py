@@ -271,6 +271,11 @@ def arrivals_by_destination_state(spark: SparkSession, source_dir: str) -> DataF
     return travel.arrivals_by_destination_state(open_lake(spark, source_dir).immigration)
 
 
+def weekday_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = open_lake(spark, source_dir)
+    return travel.weekday_arrivals(lake.immigration, lake.time)
+
+
 def unmapped_travel_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return travel.unmapped_travel_codes(read_raw(spark, source_dir, TRAVEL), CodeLists.read(spark, source_dir))
 

@@ -18,3 +18,9 @@ def top_k_per_group(
     """
     w = Window.partitionBy(*group_by).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def top_k(df: DataFrame, order_by: list[Column], k: int = 10) -> DataFrame:
+    """The first ``k`` rows in ``order_by`` order (add a tie-breaker for a stable answer).
+    Planned as a per-task top-k followed by a final merge, never a full sort."""
+    return df.orderBy(*order_by).limit(k)

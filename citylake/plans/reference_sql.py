@@ -501,6 +501,10 @@ TRAVELER_AGE_GENDER_SQL = _with(IMMIGRATION_CTE) + """
 SELECT gender, CAST(floor(i94bir / 10) * 10 AS INTEGER) AS age_band, CAST(count(*) AS BIGINT) AS arrivals
 FROM imm GROUP BY ALL"""
 
+WEEKDAY_ARRIVALS_SQL = _with(IMMIGRATION_CTE, WORLDTEMP_CTE, POLLUTION_CTE, TIME_CTE) + """
+SELECT i94port, weekday, CAST(count(*) AS BIGINT) AS arrivals
+FROM imm JOIN cal ON imm.arrdate_todate = cal.date_ref GROUP BY i94port, weekday"""
+
 ARRIVALS_BY_DESTINATION_STATE_SQL = _with(IMMIGRATION_CTE) + """
 SELECT i94addr, CAST(count(*) AS BIGINT) AS arrivals, CAST(count(DISTINCT i94port) AS BIGINT) AS ports
 FROM imm GROUP BY i94addr"""
@@ -718,6 +722,7 @@ REFERENCE_SQL = {
     "airline_arrival_share": AIRLINE_ARRIVAL_SHARE_SQL,
     "traveler_age_gender": TRAVELER_AGE_GENDER_SQL,
     "arrivals_by_destination_state": ARRIVALS_BY_DESTINATION_STATE_SQL,
+    "weekday_arrivals": WEEKDAY_ARRIVALS_SQL,
     "unmapped_travel_codes": UNMAPPED_TRAVEL_CODES_SQL,
     "duplicate_travel_records": DUPLICATE_TRAVEL_RECORDS_SQL,
     "late_travel_records": LATE_TRAVEL_RECORDS_SQL,

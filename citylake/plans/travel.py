@@ -139,6 +139,20 @@ def traveler_age_gender(immigration: DataFrame) -> DataFrame:
     return immigration.groupBy("gender", band.alias("age_band")).agg(_rows().alias("arrivals"))
 
 
+def weekday_arrivals(immigration: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Arrivals per entry port and weekday (Sunday = 1) of the arrival date, read from
+    the Time calendar; records without an arrival date are left out.
+
+    The calendar has one row per observed date, so it is joined as a broadcast
+    dimension after its size is checked."""
+    days = broadcast_if_bounded(calendar.select(F.col("date_ref"), F.col("weekday")))
+    return (
+        immigration.join(days, F.col("arrdate_todate") == F.col("date_ref"))
+        .groupBy("i94port", "weekday")
+        .agg(_rows().alias("arrivals"))
+    )
+
+
 def arrivals_by_destination_state(immigration: DataFrame) -> DataFrame:
     """Per destination state: arrivals and distinct entry ports used."""
     return immigration.groupBy("i94addr").agg(

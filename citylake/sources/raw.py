@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TRAVEL = "travel_records"
 PORT_CODES = "port_codes"
@@ -42,6 +43,16 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_tagged_files(
+    spark: SparkSession, paths: list[str], file_column: str = "src_file", fmt: str = "parquet"
+) -> DataFrame:
+    """Read several batch files as one table in a single scan, tagging every row with the
+    name of the file it came from. Columns missing from some files come back NULL
+    (schemas are merged by name)."""
+    df = spark.read.format(fmt).option("mergeSchema", "true").load(paths)
+    return df.withColumn(file_column, F.col("_metadata.file_name"))
+
+
 @dataclass(frozen=True)
 class CodeLists:
     """The five code lists that decode travel records: each has a ``value`` code column

@@ -30,3 +30,14 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = read_raw(spark, src, TRAVEL).select("src_file", "arrdate")
     plan = _plan(df)
     assert "ReadSchema: struct<arrdate:double,src_file:string>" in plan
+
+
+def test_top_k_is_not_a_full_sort(spark):
+    from pyspark.sql import functions as F
+
+    from citylake.operators.ranking import top_k
+
+    df = spark.range(1000).withColumn("v", F.col("id") % 7)
+    out = top_k(df, [F.col("v").desc(), F.col("id")], 3)
+    assert "TakeOrderedAndProject" in _plan(out)
+    assert [r.id for r in out.collect()] == [6, 13, 20]

@@ -98,3 +98,22 @@ def test_rewrite_replaces_whole_table(spark, scratch):
     assert [r.x for r in spark.read.parquet(path).collect()] == [3]
     write_table(a.where("x = 2"), path, ("year", "month"), overwrite_scope="dynamic")
     assert sorted(r.x for r in spark.read.parquet(path).collect()) == [2, 3]
+
+
+def test_tagged_files_single_scan(spark, data_root, scratch):
+    from citylake.sources.raw import read_tagged_files
+
+    travel = read_raw(spark, f"{data_root}/sf0.001", TRAVEL)
+    files = sorted(r[0] for r in travel.select("src_file").distinct().collect())[:2]
+    paths = []
+    for i, f in enumerate(files):
+        part = travel.where(F.col("src_file") == f).drop("src_file")
+        if i == 1:
+            part = part.drop("occup")  # a batch file without one column
+        p = f"{scratch}/{f}.parquet"
+        part.toPandas().to_parquet(p)
+        paths.append(p)
+    df = read_tagged_files(spark, paths)
+    assert df.count() == travel.where(F.col("src_file").isin(*files)).count()
+    assert {r[0] for r in df.select("src_file").distinct().collect()} == {f"{f}.parquet" for f in files}
+    assert df.where(F.col("src_file") == f"{files[1]}.parquet").where(F.col("occup").isNotNull()).count() == 0
