@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.plans import tables as T
-from citylake.plans.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
+from citylake.plans.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS, WRITE_SPREAD
 from citylake.session import shared_dir
 from citylake.sources.lake import read_partition, read_table, table_exists, write_table
 from citylake.sources.raw import RAW_TABLES, RawSources
@@ -37,7 +37,9 @@ def table_path(lake_root: str, name: str) -> str:
 
 def write_lake_table(df: DataFrame, lake_root: str, name: str) -> int:
     """Replace lake table ``name`` with ``df`` in its layout; returns rows written."""
-    return write_table(df, table_path(lake_root, name), PARTITION_COLUMNS[name])
+    return write_table(
+        df, table_path(lake_root, name), PARTITION_COLUMNS[name], spread=WRITE_SPREAD[name]
+    )
 
 
 def read_lake_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:

@@ -88,4 +88,16 @@ PARTITION_COLUMNS = {
     "Time": ("year", "month"),
 }
 
+# How rows are spread over writing tasks (see citylake.sources.lake.write_table): the
+# travel and reading tables are large with few, uneven months; WorldTemp and Time are
+# small with a folder for every month since 1743.
+WRITE_SPREAD = {
+    "Immigration": "rebalance",
+    "WorldTemp": "hash",
+    "Demographic": "rebalance",
+    "Pollution": "rebalance",
+    "Airline": "rebalance",
+    "Time": "hash",
+}
+
 GASES = _GASES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest number of rows a lookup side may have to be shipped whole to every executor.
 # Code lists hold a few hundred rows; the bound leaves room for growth while keeping a
 # broadcast well under the executors' memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -15,19 +15,32 @@ def write_table(
     partition_by: tuple[str, ...] | list[str] = (),
     mode: str = "overwrite",
     overwrite_scope: str = "static",
+    spread: str = "rebalance",
 ) -> int:
     """Write ``df`` as Parquet under ``path`` and return the number of rows written.
 
     The row count is observed while the write runs, so the data is computed once.
     ``overwrite_scope`` is ``static`` (replace the whole table) or ``dynamic`` (replace
     only the partitions present in ``df``); it is set on the writer, so the result does
-    not depend on the session's default. Partitioned writes are rebalanced by the
-    partition columns: each partition folder gets few files, and adaptive execution
-    splits a partition that holds a large share of the rows across several tasks.
+    not depend on the session's default.
+
+    ``spread`` decides how rows reach the writing tasks of a partitioned table:
+
+    * ``rebalance`` (for large tables with few, uneven partitions, such as months of
+      travel records): rows are hashed by the partition columns and adaptive execution
+      splits a partition holding a large share of the rows over several tasks, and
+      merges small ones, so files stay few and large.
+    * ``hash`` (for small tables spread over many partitions, such as centuries of
+      monthly readings or a calendar): rows are hashed by the partition columns over the
+      cluster's default parallelism, so thousands of small folders are written by all
+      task slots at once instead of being merged into a few tasks.
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
+    if partition_by and spread == "hash":
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        observed = observed.repartition(slots, *partition_by)
+    elif partition_by:
         observed = observed.hint("rebalance", *partition_by)
     writer = observed.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
     if partition_by:
