@@ -134,3 +134,34 @@ def test_expressions_need_no_python(spark):
     df = _one_col(spark, ["2016-01-05"], "string").select(date_text_is_valid("x"), F.lit(1))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def _python_sas_date(x):
+    import math
+
+    if x is None or math.isnan(x) or x == 0:
+        return None
+    try:
+        return dt.date(1960, 1, 1) + dt.timedelta(days=math.floor(x))
+    except OverflowError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.floats(min_value=-800000, max_value=3000000),
+            st.just(float("nan")),
+            st.integers(min_value=-5, max_value=30000).map(float),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_sas_dates_match_python(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.d for r in df.select("i", sas_days_to_date("x").alias("d")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == _python_sas_date(v), v
