@@ -52,9 +52,8 @@ def decode(fact: DataFrame, lookups: list[Lookup]) -> DataFrame:
         if lk.numeric:
             fact_key = fact_key.cast("double")
         out = out.join(side, fact_key == F.col(key), "left").drop(key)
-        out = out.withColumnRenamed(f"__label_{i}", f"__decoded_{i}")
     # Replace or append the decoded columns in one projection.
-    decoded = {lk.out_col: F.col(f"__decoded_{i}") for i, lk in enumerate(lookups)}
+    decoded = {lk.out_col: F.col(f"__label_{i}") for i, lk in enumerate(lookups)}
     keep = [c for c in fact.columns]
     cols = [decoded.pop(c).alias(c) if c in decoded else F.col(c) for c in keep]
     cols += [expr.alias(name) for name, expr in decoded.items()]

@@ -41,3 +41,14 @@ def test_top_k_is_not_a_full_sort(spark):
     out = top_k(df, [F.col("v").desc(), F.col("id")], 3)
     assert "TakeOrderedAndProject" in _plan(out)
     assert [r.id for r in out.collect()] == [6, 13, 20]
+
+
+def test_flagship_reads_only_its_month(spark, data_root):
+    from citylake import jobs
+
+    plan = _plan(jobs.population_air_trend(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
+    lake_scans = [s for s in scans if "/Immigration" in s or "/Pollution" in s]
+    assert len(lake_scans) == 2
+    assert all("PartitionFilters: [isnotnull(year" in s and "(year" in s and "= 2016)" in s for s in lake_scans)
+    assert "Python" not in plan
