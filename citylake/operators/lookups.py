@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.session import broadcast_if_bounded
+from citylake.session import broadcast_each_if_bounded, broadcast_if_bounded
 
 
 @dataclass(frozen=True)
@@ -32,22 +32,28 @@ class Lookup:
     numeric: bool = False
 
 
-def _code_side(lk: Lookup, tag: str) -> tuple[DataFrame, str]:
+def _code_side(lk: Lookup, tag: str) -> DataFrame:
     key = f"__key_{tag}"
     k = F.col(lk.key_col)
-    side = lk.codes.select(
+    return lk.codes.select(
         (k.try_cast("double") if lk.numeric else k).alias(key),
         F.col(lk.label_col).alias(f"__label_{tag}"),
     ).where(F.col(key).isNotNull())
-    return broadcast_if_bounded(side), key
 
 
-def decode(fact: DataFrame, lookups: list[Lookup]) -> DataFrame:
+def decode(
+    fact: DataFrame, lookups: list[Lookup], extra_sides: list[DataFrame] | None = None
+) -> tuple[DataFrame, list[DataFrame]]:
     """Apply every lookup as a left join. Each decoded column keeps the fact column's
-    position when ``out_col == fact_col``; otherwise it is appended."""
+    position when ``out_col == fact_col``; otherwise it is appended.
+
+    The size checks of all code sides (and of ``extra_sides``, returned checked for the
+    caller's own joins) run together in one small job."""
+    sides = [_code_side(lk, str(i)) for i, lk in enumerate(lookups)]
+    checked = broadcast_each_if_bounded(sides + list(extra_sides or []))
     out = fact
     for i, lk in enumerate(lookups):
-        side, key = _code_side(lk, str(i))
+        side, key = checked[i], f"__key_{i}"
         fact_key: Column = F.col(lk.fact_col)
         if lk.numeric:
             fact_key = fact_key.cast("double")
@@ -57,7 +63,7 @@ def decode(fact: DataFrame, lookups: list[Lookup]) -> DataFrame:
     keep = [c for c in fact.columns]
     cols = [decoded.pop(c).alias(c) if c in decoded else F.col(c) for c in keep]
     cols += [expr.alias(name) for name, expr in decoded.items()]
-    return out.select(*cols)
+    return out.select(*cols), checked[len(lookups):]
 
 
 def unmatched_codes(

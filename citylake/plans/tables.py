@@ -25,7 +25,6 @@ from citylake.functions import (
 from citylake.operators.cleaning import any_present, drop_incomplete, replace_sentinel
 from citylake.operators.lookups import Lookup, decode
 from citylake.plans.schemas import GASES, TABLE_SCHEMAS
-from citylake.session import broadcast_if_bounded
 from citylake.sources.raw import CodeLists
 
 IMMIGRATION_COLUMNS = [f.name for f in TABLE_SCHEMAS["Immigration"].fields]
@@ -79,7 +78,13 @@ def decode_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
         F.col("fltno"),
         F.col("src_file"),
     )
-    decoded = decode(
+    port_side = ports.select(
+        F.col("value").alias("__port_key"),
+        F.col("i94port").alias("__port_label"),
+        "i94port_city",
+        "i94port_statecode",
+    )
+    decoded, (port_side,) = decode(
         dated,
         [
             Lookup("i94cit", codes.countries, "value", "i94cntyl", "i94cit", numeric=True),
@@ -88,17 +93,10 @@ def decode_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
             Lookup("i94visa", codes.visas, "value", "I94VISA", "i94visa", numeric=True),
             Lookup("i94addr", codes.states, "value", "i94addrl", "i94addr"),
         ],
+        extra_sides=[port_side],
     )
     # The port lookup yields three columns (label, city, state code).
-    port_side = ports.select(
-        F.col("value").alias("__port_key"),
-        "i94port",
-        "i94port_city",
-        "i94port_statecode",
-    ).withColumnRenamed("i94port", "__port_label")
-    joined = decoded.join(
-        broadcast_if_bounded(port_side), F.col("i94port") == F.col("__port_key"), "left"
-    )
+    joined = decoded.join(port_side, F.col("i94port") == F.col("__port_key"), "left")
     return joined.select(
         *[
             F.col("__port_label").alias("i94port") if c == "i94port" else F.col(c)

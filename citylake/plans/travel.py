@@ -9,7 +9,7 @@ from citylake.functions import sas_days_to_date, whole_number_text
 from citylake.operators.lookups import unmatched_codes
 from citylake.operators.ranking import top_k_per_group
 from citylake.plans.tables import decode_travel
-from citylake.session import broadcast_if_bounded
+from citylake.session import broadcast_each_if_bounded, broadcast_if_bounded
 from citylake.sources.raw import CodeLists
 
 def _rows():
@@ -236,12 +236,14 @@ def late_travel_records(travel: DataFrame) -> DataFrame:
 def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
     """Counts of ten kinds of defect in the raw travel records (a row counts under each
     issue it has; all ten issues are always reported)."""
-    ports = broadcast_if_bounded(codes.ports.select(F.col("value").alias("__port")).distinct())
-    states = broadcast_if_bounded(codes.states.select(F.col("value").alias("__state")).distinct())
-    countries = broadcast_if_bounded(
-        codes.countries.select(F.col("value").try_cast("double").alias("__country"))
-        .where(F.col("__country").isNotNull())
-        .distinct()
+    ports, states, countries = broadcast_each_if_bounded(
+        [
+            codes.ports.select(F.col("value").alias("__port")).distinct(),
+            codes.states.select(F.col("value").alias("__state")).distinct(),
+            codes.countries.select(F.col("value").try_cast("double").alias("__country"))
+            .where(F.col("__country").isNotNull())
+            .distinct(),
+        ]
     )
     rows = (
         _arrival_month_differs(travel)

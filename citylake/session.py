@@ -34,6 +34,24 @@ def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def bounded_each(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
+    """Row-count check of several small tables in one Spark job (each reads at most
+    ``max_rows + 1`` rows)."""
+    if not dfs:
+        return []
+    parts = [df.limit(max_rows + 1).select(F.lit(i).alias("i")) for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    counts = {r["i"]: r["n"] for r in union.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
+def broadcast_each_if_bounded(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """:func:`broadcast_if_bounded` for several tables, checked together in one job."""
+    return [F.broadcast(df) if ok else df for df, ok in zip(dfs, bounded_each(dfs, max_rows))]
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for a broadcast join only after checking its row count.
 

@@ -6,8 +6,8 @@ are all inside one micro-batch and can be removed there with the batch rules.
 * :func:`start_travel_ingest` appends the decoded rows of each micro-batch to the
   Immigration table. The micro-batch is first written to a hidden staging folder named
   by its batch id (a rerun overwrites it with the same rows), then each staged file is
-  moved into its year/month folder under a name that carries the batch id, skipping
-  files already moved. Readers never see the staging folder, and a batch that is
+  moved into its year/month folder under a name made of the batch id (one file per
+  folder and batch), skipping files already moved. Readers never see the staging folder, and a batch that is
   replayed after a stop publishes nothing twice.
 * :func:`start_port_flow_counts` keeps per-batch partial counts of arrivals and
   departures per day and port, each batch in its own folder (overwritten on replay);
@@ -42,16 +42,29 @@ def travel_stream(spark: SparkSession, landing_dir: str, schema: StructType, fil
     )
 
 
-def publish_batch(spark: SparkSession, rows: DataFrame, table_root: str, batch_id: int) -> None:
-    """Stage ``rows`` for ``batch_id`` and move the staged files into the table."""
+def publish_batch(
+    spark: SparkSession, rows: DataFrame, table_root: str, batch_id: int, slots: int = 16
+) -> None:
+    """Stage ``rows`` for ``batch_id`` and move the staged files into the table.
+
+    Rows are hashed by year and month, so each partition folder receives exactly one
+    staged file per batch, published as ``b<batch id>.parquet``. A replayed batch stages
+    the same rows again and finds its files already in place (or moves the ones a stop
+    left behind), so nothing is published twice.
+    """
     staging = f"{table_root}/_staging/batch={batch_id}"
-    rows.hint("rebalance", "year", "month").write.mode("overwrite").option(
+    rows.repartition(slots, "year", "month").write.mode("overwrite").option(
         "partitionOverwriteMode", "static"
     ).partitionBy("year", "month").parquet(staging)
+    marker = f"batch={batch_id}/"
+    targets = {}
     for src in data_files(spark, staging):
-        rel = src[src.index(f"batch={batch_id}") + len(f"batch={batch_id}") + 1 :]
-        folder, name = rel.rsplit("/", 1)
-        move_if_absent(spark, src, f"{table_root}/{folder}/b{batch_id:012d}-{name}")
+        folder = src[src.index(marker) + len(marker) :].rsplit("/", 1)[0]
+        if folder in targets:
+            raise RuntimeError(f"more than one staged file for {folder} in batch {batch_id}")
+        targets[folder] = src
+    for folder, src in targets.items():
+        move_if_absent(spark, src, f"{table_root}/{folder}/b{batch_id:012d}.parquet")
 
 
 def start_travel_ingest(
