@@ -8,12 +8,15 @@ tables and no staging output.
 
 ``open_lake`` gives queries a lake for a source folder: it reuses a complete lake built
 from the same input files by the same library version, and builds one otherwise. The
-lake lives under the session's shared folder (``spark.checkpoint.dir``).
+lake lives under the session's shared folder (``spark.checkpoint.dir``). Every build
+writes into a folder of its own and then records it in a small ready marker, so two
+processes building at once never write over tables the other is reading.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -28,6 +31,7 @@ from citylake.sources.raw import RAW_TABLES, RawSources
 
 LAKE_TABLES = ("Immigration", "WorldTemp", "Demographic", "Pollution", "Airline", "Time")
 COUNTS_SCHEMA = "table_name string, row_count bigint"
+_COUNTS = "_counts"
 _READY = "_ready"
 
 
@@ -113,7 +117,7 @@ class Lake:
 
     def counts(self) -> DataFrame:
         """Row counts recorded when the lake was built."""
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(table_path(self.root, _READY))
+        return self.spark.read.schema(COUNTS_SCHEMA).parquet(table_path(self.root, _COUNTS))
 
 
 def _library_version() -> str:
@@ -144,18 +148,34 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha256(key.encode()).hexdigest()[:20]
 
 
-def default_lake_root(spark: SparkSession, source_dir: str) -> str:
+def default_lake_base(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_dir(spark)}/citylake/lakes/{source_fingerprint(spark, source_dir)}"
 
 
+def _build_and_count(spark: SparkSession, source_dir: str, root: str) -> None:
+    counts = build_lake(spark, RawSources.read(spark, source_dir), root)
+    counts.coalesce(1).write.mode("overwrite").parquet(table_path(root, _COUNTS))
+
+
 def open_lake(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> Lake:
-    """A complete lake for ``source_dir``: reuse the one at ``lake_root`` (default: under
-    the shared folder, keyed by the input fingerprint) when its build finished, else
-    build it. The row counts are written last and mark the build as finished."""
-    root = lake_root or default_lake_root(spark, source_dir)
-    if not table_exists(spark, table_path(root, _READY)):
-        counts = build_lake(spark, RawSources.read(spark, source_dir), root)
-        counts.coalesce(1).write.mode("overwrite").parquet(table_path(root, _READY))
+    """A complete lake for ``source_dir``.
+
+    With ``lake_root``, the lake there is reused when its build finished (its row counts
+    are written last) and built in place otherwise. Without it, lakes live under the
+    shared folder keyed by the input fingerprint: a ready marker names the finished
+    build to use; when there is none, a new build goes into a fresh folder and the
+    marker is written after it."""
+    if lake_root is not None:
+        if not table_exists(spark, table_path(lake_root, _COUNTS)):
+            _build_and_count(spark, source_dir, lake_root)
+        return Lake(spark, lake_root)
+    base = default_lake_base(spark, source_dir)
+    marker = table_path(base, _READY)
+    if table_exists(spark, marker):
+        return Lake(spark, spark.read.schema("root string").parquet(marker).first()["root"])
+    root = f"{base}/build-{uuid.uuid4().hex[:12]}"
+    _build_and_count(spark, source_dir, root)
+    spark.createDataFrame([(root,)], "root string").coalesce(1).write.mode("overwrite").parquet(marker)
     return Lake(spark, root)
 
 

@@ -48,7 +48,9 @@ def test_flagship_reads_only_its_month(spark, data_root):
 
     plan = _plan(jobs.population_air_trend(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
-    lake_scans = [s for s in scans if "/Immigration" in s or "/Pollution" in s]
-    assert len(lake_scans) == 2
-    assert all("PartitionFilters: [isnotnull(year" in s and "(year" in s and "= 2016)" in s for s in lake_scans)
+    # Immigration and Pollution are read through year/month partition filters; the flat
+    # Demographic table has none.
+    pruned = [s for s in scans if "PartitionFilters: [isnotnull(year" in s]
+    assert len(pruned) == 2
+    assert all("(year" in s and "= 2016)" in s and "= 1)" in s for s in pruned)
     assert "Python" not in plan
