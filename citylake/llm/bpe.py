@@ -10,22 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from dataclasses import dataclass
+from functools import cache
 
 import ahocorasick
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 
 from citylake.llm.arrow import map_slices
+from citylake.llm.characters import spaced_words
 
-# Characters that are white space in Unicode.
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# The words into which byte-level tokenizers split text before merging.
-_WORD = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
-)
-# Distinct words remembered per task; longer ones are encoded each time.
+# Distinct words remembered per process; longer ones are encoded each time.
 CACHE_WORDS = 500_000
 CACHE_CHARS = 64
 
@@ -77,7 +73,7 @@ class BytePairCodec:
         self.id_bytes = [i.to_bytes(4, "little") for i in self.ids]
         self.compatible: dict[tuple[int, int], bool] = {}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
+        self._special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self._known: dict[str, bytes] = {}
 
         # Decoding table: all tokens' bytes end to end, and where each id's begin.
@@ -146,7 +142,7 @@ class BytePairCodec:
         return b"".join([*out, self._encode_plain(text[at:] if at else text)])
 
     def _encode_plain(self, text: str) -> bytes:
-        words, known = _WORD.findall(text), self._known
+        words, known = spaced_words(text), self._known
         if len(known) > CACHE_WORDS:
             known.clear()
         long = {}
@@ -170,12 +166,18 @@ class BytePairCodec:
         return self.letters[at].tobytes().decode("utf-8", "replace")
 
 
+@cache
+def codec_for(tokenizer_path: str) -> BytePairCodec:
+    """The process's codec for a tokenizer file; later tasks find its words known."""
+    return BytePairCodec(tokenizer_path)
+
+
 @dataclass
 class _RoundTrip:
     tokenizer_path: str
 
     def start(self):
-        codec = BytePairCodec(self.tokenizer_path)
+        codec = codec_for(self.tokenizer_path)
         digest = lambda data: hashlib.sha256(data).hexdigest()
 
         def code(ids, texts):
@@ -195,7 +197,7 @@ class _Encode:
     tokenizer_path: str
 
     def start(self):
-        codec = BytePairCodec(self.tokenizer_path)
+        codec = codec_for(self.tokenizer_path)
         return lambda ids, texts: (ids, [np.frombuffer(codec.encode(t), "<u4").tolist() for t in texts])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.arrow import map_slices
 from citylake.llm.storage import stored
-from citylake.llm.tokens import ChunkEncoder
+from citylake.llm.tokens import word_encoder
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -36,7 +36,7 @@ class _Cutter:
     end_id: int
 
     def start(self):
-        encoder, step = ChunkEncoder(self.tokenizer_path), 4 * self.capacity
+        encoder, step = word_encoder(self.tokenizer_path), 4 * self.capacity
         end = np.array([self.end_id], "<u4").tobytes()
 
         def cut(ids, texts):

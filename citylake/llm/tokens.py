@@ -1,51 +1,69 @@
-"""Token ids of whole texts by a tokenizer file, chunk by chunk.
+"""Token ids of whole texts by a tokenizer file that drops case and white space.
 
-Texts repeat their words, so a chunk between spaces is encoded once per task and then looked
-up. This fits tokenizers that drop white space and never look across it.
+Texts repeat their words, so each word is encoded once per worker process and then looked up.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import unicodedata
+from functools import cache
 
 import numpy as np
 
-# Distinct chunks remembered per task.
-CACHE_CHUNKS = 300_000
-# Longer chunks are encoded each time they occur.
+from citylake.llm.characters import bare_words
+
+# Distinct words remembered per process.
+CACHE_WORDS = 600_000
+# Longer words are encoded each time they occur.
 CACHE_CHARS = 64
 
 
-@dataclass
-class ChunkEncoder:
+class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    tokenizer_path: str
+    def __init__(self, tokenizer_path: str):
+        from tokenizers import Tokenizer
 
-    def __post_init__(self):
-        self._tokenizer = None
-        self._known: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
 
-    def _load(self):
-        from tokenizers import Tokenizer
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(c.ids, "<u4").tobytes() for c in coded]
 
-        self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    @staticmethod
+    def _plain(text: str) -> str | None:
+        """The text in lower case, if the tokenizer's own normalisation does nothing else to it
+        and it names no special token."""
+        low = text.lower()
+        usual = text.isascii() or (
+            "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", low)
+        )
+        return low if usual and "<|" not in text else None
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        if self._tokenizer is None:
-            self._load()
-        if len(self._known) > CACHE_CHUNKS:
-            self._known = {}
-        chunked = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = [c for c in set().union(*chunked) if c not in self._known]
-        coded = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        fresh = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(new, coded)}
-        known = self._known
-        known.update((c, ids) for c, ids in fresh.items() if len(c) <= CACHE_CHARS)
-        long = {c: ids for c, ids in fresh.items() if len(c) > CACHE_CHARS}
-        if not long:
-            return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
-        return [b"".join([known[c] if c in known else long[c] for c in chunks]) for chunks in chunked]
+        known = self.known
+        if len(known) > CACHE_WORDS:
+            known.clear()
+        plain = [self._plain(t or "") for t in texts]
+        words = [bare_words(p) if p else [] for p in plain]
+        new = [w for w in set().union(*words) if w not in known]
+        fresh = dict(zip(new, self._encode(new)))
+        known.update(fresh)
+        out = [b"".join(map(known.__getitem__, w)) for w in words]
+        for word in new:
+            if len(word) > CACHE_CHARS:
+                del known[word]
+        rest = [i for i, p in enumerate(plain) if p is None]
+        for i, ids in zip(rest, self._encode([texts[i] for i in rest])):
+            out[i] = ids
+        return out
+
+
+@cache
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The process's encoder for a tokenizer file; later tasks find its words known."""
+    return WordEncoder(tokenizer_path)
