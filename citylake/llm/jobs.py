@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import bpe, language, packing, quality, simhash, topk, toxicity, warc
+from citylake.llm import bpe, chat, language, packing, quality, secrets, simhash, topk, toxicity, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -49,6 +49,12 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every string in the documents that looks like a credential, with the forest's verdict."""
+    trees = secrets.train_forest(secrets.labelled_findings(spark))
+    return secrets.find_secrets(_table(spark, source_dir, "documents"), trees)
+
+
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's tokens, and of the text that they decode to."""
     return bpe.round_trip_digests(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
@@ -71,6 +77,11 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
 
 
+def formatted_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All conversations' turns with their recovered roles, in canonical form."""
+    return chat.format_conversations(_table(spark, source_dir, "conversations"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return topk.top_k(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.arrow import map_slices
+from citylake.llm.arrow import SLICE_ROWS, map_slices
 from citylake.llm.subword import SubwordModel, fit, labelled_bags, sample_per_label
 
 # Labelled texts of each class that training uses: clean ones and toxic ones.
@@ -45,6 +46,26 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: dict = TRAI
     return ToxicityModel(fit(rows, [0, 1])[0])
 
 
+class _Filter:
+    """Marks the rows of a batch whose texts pass."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+
+    def __call__(self, batches):
+        score = self.model.start()
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            parts = (texts.slice(at, SLICE_ROWS).to_pylist() for at in range(0, len(texts), SLICE_ROWS))
+            toxic = [s >= THRESHOLD for part in parts for s in score(None, part)[1]]
+            yield batch.filter(pa.array([not t for t in toxic], pa.bool_()))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the rows whose text is toxic; all columns pass unchanged."""
+    return docs.mapInArrow(_Filter(model), docs.schema)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``: the probability that the text
     is toxic, and 1 from ``THRESHOLD`` on. Null and empty texts get the score of a text
