@@ -11,8 +11,10 @@ def _col(c: Column | str) -> Column:
 
 
 def text_to_double(text: Column | str) -> Column:
-    """Number text -> double. 'NaN' gives NaN; text that is not a number gives NULL."""
-    return _col(text).try_cast("double")
+    """Number text -> double. 'NaN' gives NaN; text that is not a number gives NULL, also
+    with a type suffix ('12d', '1f') that Spark's own cast would accept."""
+    c = _col(text)
+    return F.when(~c.rlike(r"(?i)[0-9.][df]\s*$"), c.try_cast("double"))
 
 
 def text_to_int(text: Column | str) -> Column:
@@ -21,7 +23,7 @@ def text_to_int(text: Column | str) -> Column:
     The text is read as a double first, so decimal and exponent forms are accepted;
     anything that is not a number, or does not fit an int, gives NULL.
     """
-    return _col(text).try_cast("double").try_cast("int")
+    return text_to_double(text).try_cast("int")
 
 
 def to_whole(x: Column | str, type_name: str = "bigint") -> Column:

@@ -10,10 +10,12 @@ DataFrame without collecting it.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citylake.plans import air, climate, demographics, flows, quality, tables, travel
+from citylake.plans import air, climate, demographics, flows, quality, tables, travel, visitors
 from citylake.plans.lake import (
     build_lake as _build_lake,
     open_lake,
@@ -43,7 +45,8 @@ FLAGSHIP_MONTH = 1
 
 
 def _work_root(spark: SparkSession, source_dir: str, kind: str) -> str:
-    return f"{shared_dir(spark)}/citylake/{kind}/{source_fingerprint(spark, source_dir)}"
+    """A new folder for each call, so that results of earlier calls stay readable."""
+    return f"{shared_dir(spark)}/citylake/{kind}/{source_fingerprint(spark, source_dir)}/{uuid.uuid4().hex[:12]}"
 
 
 # --- lake builds ----------------------------------------------------------------------
@@ -136,14 +139,20 @@ def city_day_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return flows.city_day_panel(lake.immigration, lake.demographic, lake.pollution)
 
 
-def population_air_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship: January 2016, all cities, reading only that month's partitions."""
+def population_air_trend(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = FLAGSHIP_YEAR,
+    month: int = FLAGSHIP_MONTH,
+    city: str | None = None,
+) -> DataFrame:
+    """The flagship for one month, reading only that month's partitions; for one city (as the
+    Demographic table writes it) if ``city`` is given. A month without data gives no rows."""
     lake = open_lake(spark, source_dir)
-    return flows.population_air_trend(
-        lake.month("Immigration", FLAGSHIP_YEAR, FLAGSHIP_MONTH),
-        lake.demographic,
-        lake.month("Pollution", FLAGSHIP_YEAR, FLAGSHIP_MONTH),
+    trend = flows.population_air_trend(
+        lake.month("Immigration", year, month), lake.demographic, lake.month("Pollution", year, month)
     )
+    return trend if city is None else trend.where(trend["city"] == city)
 
 
 def population_air_trend_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,3 +422,22 @@ def source_date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct days and first/last day per date source and year."""
     lake = open_lake(spark, source_dir)
     return quality.source_date_coverage(lake.immigration, lake.worldtemp, lake.pollution)
+
+
+# --- current records --------------------------------------------------------------------
+
+
+def merge_travel_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per travel record over all batches: the stored table after the latest batch has
+    been merged into the table of the earlier ones."""
+    raw = read_raw(spark, source_dir, TRAVEL)
+    root = _work_root(spark, source_dir, "current-records")
+    newest = raw.agg(F.max(F.struct("i94yr", "i94mon", "src_file"))["src_file"]).first()[0]
+    visitors.store_merged(spark, raw.where(F.col("src_file") != newest), root)
+    return visitors.current_records(visitors.store_merged(spark, raw.where(F.col("src_file") == newest), root))
+
+
+def city_visitor_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors present in each entry city on every day."""
+    records = visitors.merge_batches(None, read_raw(spark, source_dir, TRAVEL))
+    return visitors.city_visitor_stock(records, CodeLists.read(spark, source_dir).ports)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylake.session import broadcast_each_if_bounded, broadcast_if_bounded
+from citylake.session import broadcast_each_if_bounded
 
 
 @dataclass(frozen=True)
@@ -66,19 +66,7 @@ def decode(
     return out.select(*cols), checked[len(lookups):]
 
 
-def unmatched_codes(
-    counts: DataFrame, code_col: str, codes: DataFrame, key_col: str, numeric: bool
-) -> DataFrame:
-    """Rows of ``counts`` whose non-null ``code_col`` matches no ``key_col`` of ``codes``.
-
-    ``counts`` is expected to be pre-aggregated per code, so the anti join only sees one
-    row per distinct code.
-    """
-    k = F.col(key_col)
-    keys = codes.select((k.try_cast("double") if numeric else k).alias("__key")).where(
-        F.col("__key").isNotNull()
-    )
-    fact_key = F.col(code_col).cast("double") if numeric else F.col(code_col)
-    return counts.where(F.col(code_col).isNotNull()).join(
-        broadcast_if_bounded(keys.distinct()), fact_key == F.col("__key"), "left_anti"
-    )
+def code_keys(codes: DataFrame, key_col: str, numeric: bool) -> DataFrame:
+    """The distinct codes of a code list as ``__key``, as numbers if they match by number."""
+    key = F.col(key_col).try_cast("double") if numeric else F.col(key_col)
+    return codes.select(key.alias("__key")).where("__key is not null").distinct()

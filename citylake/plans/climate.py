@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.session import broadcast_if_bounded
 
 def _rows():
     return F.count(F.lit(1))
@@ -50,25 +49,19 @@ def country_yearly_temperature(worldtemp: DataFrame) -> DataFrame:
 def temperature_anomaly(worldtemp: DataFrame) -> DataFrame:
     """Each reading minus its city's long-run mean for the same calendar month.
 
-    The baselines are aggregated first (one row per city, country and month, combined
-    inside each map task) and joined back, broadcast when their count is within bounds,
-    instead of a window that would sort each city-month's readings in one task."""
-    readings = _with_temperature(worldtemp)
-    baselines = readings.groupBy(
-        F.col("city").alias("b_city"), F.col("country").alias("b_country"), F.col("month").alias("b_month")
-    ).agg(F.avg("averagetemperature").alias("baseline"))
-    cond = (
-        F.col("city").eqNullSafe(F.col("b_city"))
-        & F.col("country").eqNullSafe(F.col("b_country"))
-        & F.col("month").eqNullSafe(F.col("b_month"))
-    )
-    return readings.join(broadcast_if_bounded(baselines), cond).select(
-        "city",
-        "country",
-        "record_date",
-        "averagetemperature",
-        "baseline",
-        (F.col("averagetemperature") - F.col("baseline")).alias("anomaly"),
+    A window reads the table once; a group holds one reading per year at most."""
+    same_month = Window.partitionBy("city", "country", "month")
+    return (
+        _with_temperature(worldtemp)
+        .withColumn("baseline", F.avg("averagetemperature").over(same_month))
+        .select(
+            "city",
+            "country",
+            "record_date",
+            "averagetemperature",
+            "baseline",
+            (F.col("averagetemperature") - F.col("baseline")).alias("anomaly"),
+        )
     )
 
 

@@ -25,7 +25,6 @@ from citylake.operators.trends import change_from_previous, running_total
 from citylake.plans.air import city_daily_air_quality
 from citylake.plans.demographics import city_population
 from citylake.plans.tables import port_dimension
-from citylake.session import broadcast_if_bounded
 
 PORT_COLUMNS = ["i94port", "i94port_city", "i94port_statecode"]
 
@@ -111,7 +110,7 @@ def _panel(
     arrivals = _flow_counts(immigration, by).where(
         (F.col("cntarr") > 0) & F.col("flow_date").isNotNull() & F.col("i94port").isNotNull()
     )
-    population = broadcast_if_bounded(city_population(demographic))
+    population = city_population(demographic)
     air = city_daily_air_quality(pollution).where(F.col("date_local").isNotNull())
     panel = arrivals.join(population, arrivals["i94port_city"] == population["city"]).join(
         air.withColumnRenamed("city", "air_city"),

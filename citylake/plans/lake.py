@@ -6,20 +6,20 @@ count (observed during its write). Every table is written in overwrite mode with
 static scope, so a rerun, including one after a stop part-way, leaves the same six
 tables and no staging output.
 
-``open_lake`` gives queries a lake for a source folder: it reuses a complete lake built
-from the same input files by the same library version, and builds one otherwise. The
-lake lives under the session's shared folder (``spark.checkpoint.dir``). Every build
-writes into a folder of its own and then records it in a small ready marker, so two
-processes building at once never write over tables the other is reading.
+``open_lake`` gives queries the lake of a source folder, below the session's shared folder
+(``spark.checkpoint.dir``). Each table is built when a query first needs it, and reused while
+the input files and the rules of the build stay the same.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +31,15 @@ from citylake.sources.raw import RAW_TABLES, RawSources
 
 LAKE_TABLES = ("Immigration", "WorldTemp", "Demographic", "Pollution", "Airline", "Time")
 COUNTS_SCHEMA = "table_name string, row_count bigint"
-_COUNTS = "_counts"
-_READY = "_ready"
+
+# Tables that come from the raw sources alone.
+BUILDERS = {
+    "Immigration": lambda raw: T.build_immigration(raw.travel, raw.codes),
+    "WorldTemp": lambda raw: T.build_worldtemp(raw.temperature),
+    "Demographic": lambda raw: T.build_demographic(raw.demographics),
+    "Pollution": lambda raw: T.build_pollution(raw.air_quality),
+    "Airline": lambda raw: T.build_airline(raw.airlines),
+}
 
 
 def table_path(lake_root: str, name: str) -> str:
@@ -52,25 +59,15 @@ def read_lake_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame
 
 
 def build_lake(spark: SparkSession, raw: RawSources, lake_root: str) -> DataFrame:
-    """Build and write the six curated tables under ``lake_root``; Time last, from the
-    written tables. Returns ``(table_name, row_count)`` per table."""
-    counts = {
-        "Immigration": write_lake_table(
-            T.build_immigration(raw.travel, raw.codes), lake_root, "Immigration"
-        ),
-        "WorldTemp": write_lake_table(T.build_worldtemp(raw.temperature), lake_root, "WorldTemp"),
-        "Demographic": write_lake_table(
-            T.build_demographic(raw.demographics), lake_root, "Demographic"
-        ),
-        "Pollution": write_lake_table(T.build_pollution(raw.air_quality), lake_root, "Pollution"),
-        "Airline": write_lake_table(T.build_airline(raw.airlines), lake_root, "Airline"),
-    }
-    time = T.build_time(
-        read_lake_table(spark, lake_root, "Immigration"),
-        read_lake_table(spark, lake_root, "WorldTemp"),
-        read_lake_table(spark, lake_root, "Pollution"),
-    )
-    counts["Time"] = write_lake_table(time, lake_root, "Time")
+    """Build and write the six curated tables under ``lake_root``: five side by side, then
+    Time from the written tables. Returns ``(table_name, row_count)`` per table."""
+    with ThreadPoolExecutor(len(BUILDERS)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(lambda n=name: write_lake_table(BUILDERS[n](raw), lake_root, n)))
+            for name in BUILDERS
+        }
+        counts = {name: job.result() for name, job in running.items()}
+    counts["Time"] = write_lake_table(_calendar(Lake(spark, lake_root)), lake_root, "Time")
     return spark.createDataFrame([(n, counts[n]) for n in LAKE_TABLES], COUNTS_SCHEMA)
 
 
@@ -81,14 +78,17 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def path(self, name: str) -> str:
+        return table_path(self.root, name)
+
     def table(self, name: str) -> DataFrame:
-        return read_lake_table(self.spark, self.root, name)
+        return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def month(self, name: str, year: int, month: int) -> DataFrame:
         """Rows of one year/month partition of a partitioned table (other folders are
         not listed or read)."""
         return read_partition(
-            self.spark, table_path(self.root, name), TABLE_SCHEMAS[name], year=year, month=month
+            self.spark, self.path(name), TABLE_SCHEMAS[name], year=year, month=month
         )
 
     @property
@@ -115,16 +115,42 @@ class Lake:
     def time(self) -> DataFrame:
         return self.table("Time")
 
-    def counts(self) -> DataFrame:
-        """Row counts recorded when the lake was built."""
-        return self.spark.read.schema(COUNTS_SCHEMA).parquet(table_path(self.root, _COUNTS))
+
+@dataclass(frozen=True)
+class SourceLake(Lake):
+    """A lake of one source folder that builds each table when it is first asked for.
+
+    A build writes into a folder of its own; a small marker, written last, names it. So a
+    table that someone reads is never overwritten, and two builds at once are harmless."""
+
+    source_dir: str
+
+    def path(self, name: str) -> str:
+        marker = table_path(self.root, f"_ready/{name}")
+        if table_exists(self.spark, marker):
+            return self.spark.read.schema("path string").parquet(marker).first()["path"]
+        folder = f"{self.root}/build-{uuid.uuid4().hex[:12]}"
+        rows = _calendar(self) if name == "Time" else BUILDERS[name](RawSources.read(self.spark, self.source_dir))
+        write_lake_table(rows, folder, name)
+        path = table_path(folder, name)
+        self.spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(marker)
+        return path
+
+
+def _calendar(lake: Lake) -> DataFrame:
+    return T.build_time(lake.immigration, lake.worldtemp, lake.pollution)
+
+
+# Modules that decide what the tables hold and how they are stored.
+_SHAPING = ("functions", "operators", "sources", "plans/tables.py", "plans/schemas.py", "plans/lake.py")
 
 
 def _library_version() -> str:
-    """Digest of this library's source, so a lake built by other code is not reused."""
+    """Digest of the modules that shape the tables, so a lake built by other rules is not
+    reused."""
     h = hashlib.sha256()
     pkg = Path(__file__).resolve().parent.parent
-    for p in sorted(pkg.rglob("*.py")):
+    for p in sorted(q for part in _SHAPING for q in ((pkg / part).rglob("*.py") if (pkg / part).is_dir() else [pkg / part])):
         h.update(p.relative_to(pkg).as_posix().encode())
         h.update(p.read_bytes())
     return h.hexdigest()[:16]
@@ -152,31 +178,10 @@ def default_lake_base(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_dir(spark)}/citylake/lakes/{source_fingerprint(spark, source_dir)}"
 
 
-def _build_and_count(spark: SparkSession, source_dir: str, root: str) -> None:
-    counts = build_lake(spark, RawSources.read(spark, source_dir), root)
-    counts.coalesce(1).write.mode("overwrite").parquet(table_path(root, _COUNTS))
-
-
-def open_lake(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> Lake:
-    """A complete lake for ``source_dir``.
-
-    With ``lake_root``, the lake there is reused when its build finished (its row counts
-    are written last) and built in place otherwise. Without it, lakes live under the
-    shared folder keyed by the input fingerprint: a ready marker names the finished
-    build to use; when there is none, a new build goes into a fresh folder and the
-    marker is written after it."""
-    if lake_root is not None:
-        if not table_exists(spark, table_path(lake_root, _COUNTS)):
-            _build_and_count(spark, source_dir, lake_root)
-        return Lake(spark, lake_root)
-    base = default_lake_base(spark, source_dir)
-    marker = table_path(base, _READY)
-    if table_exists(spark, marker):
-        return Lake(spark, spark.read.schema("root string").parquet(marker).first()["root"])
-    root = f"{base}/build-{uuid.uuid4().hex[:12]}"
-    _build_and_count(spark, source_dir, root)
-    spark.createDataFrame([(root,)], "root string").coalesce(1).write.mode("overwrite").parquet(marker)
-    return Lake(spark, root)
+def open_lake(spark: SparkSession, source_dir: str) -> SourceLake:
+    """The lake of ``source_dir``. Its tables live under the shared folder, keyed by the input
+    files and the rules that built them, and are reused by later queries."""
+    return SourceLake(spark, default_lake_base(spark, source_dir), source_dir)
 
 
 def required_key_violations(lake: Lake) -> DataFrame:

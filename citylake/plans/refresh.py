@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from citylake.functions import sas_days_to_date
 from citylake.plans.lake import read_lake_table, table_path
 from citylake.plans.tables import build_immigration
-from citylake.session import broadcast_if_bounded
 from citylake.sources.lake import write_table
 from citylake.sources.raw import CodeLists
 
@@ -39,7 +38,7 @@ def refresh_immigration_months(
     with the same files writes the same partitions. Returns the whole table.
     """
     arr = sas_days_to_date("arrdate")
-    months = broadcast_if_bounded(touched_months(travel, new_files))
+    months = touched_months(travel, new_files)
     rows = travel.withColumns({"__y": F.year(arr), "__m": F.month(arr)}).join(
         months,
         F.col("__y").eqNullSafe(F.col("t_year")) & F.col("__m").eqNullSafe(F.col("t_month")),

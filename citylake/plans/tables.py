@@ -9,6 +9,8 @@ table's grain.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +108,22 @@ def decode_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
     )
 
 
+RAW_TRAVEL_COLUMNS = (
+    "cicid i94yr i94mon i94cit i94res i94port arrdate i94mode i94addr depdate i94bir i94visa "
+    "biryear gender airline fltno src_file"
+).split()
+
+
+def decode_distinct_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
+    """:func:`decode_travel` without the repeats within each batch file.
+
+    Repeats are removed before decoding, while a row still holds short codes instead of
+    labels. A record occurs once per file apart from its copies, so decoding can make no new
+    repeats as long as a port code's labels differ once trimmed."""
+    ports = codes.ports.withColumn("i94prtl", trim_spaces("i94prtl")).distinct()
+    return decode_travel(travel.select(*RAW_TRAVEL_COLUMNS).distinct(), replace(codes, ports=ports))
+
+
 def with_year_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
 
@@ -116,7 +134,7 @@ def build_immigration(travel: DataFrame, codes: CodeLists) -> DataFrame:
     Repeats are removed within each batch file only (copies of a record in two files
     both stay), then the arrival year and month are added as partition columns.
     """
-    per_file = decode_travel(travel, codes).distinct()
+    per_file = decode_distinct_travel(travel, codes)
     return with_year_month(per_file.drop("src_file"), "arrdate_todate")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.functions import sas_days_to_date, whole_number_text
-from citylake.operators.lookups import unmatched_codes
+from citylake.operators.lookups import code_keys
 from citylake.operators.ranking import top_k_per_group
-from citylake.plans.tables import decode_travel
-from citylake.session import broadcast_each_if_bounded, broadcast_if_bounded
+from citylake.plans.tables import decode_distinct_travel
+from citylake.session import broadcast_each_if_bounded
 from citylake.sources.raw import CodeLists
 
 def _rows():
@@ -128,7 +128,7 @@ def airline_arrival_share(immigration: DataFrame, airline: DataFrame) -> DataFra
     codes = airline.where(F.col("iata").isNotNull()).select(F.col("iata").alias("__iata")).distinct()
     return (
         counts.withColumn("share", F.col("arrivals") / total)
-        .join(broadcast_if_bounded(codes), F.col("airline") == F.col("__iata"), "left")
+        .join(codes, F.col("airline") == F.col("__iata"), "left")
         .select("airline", "arrivals", "share", F.col("__iata").isNotNull().alias("known"))
     )
 
@@ -141,11 +141,8 @@ def traveler_age_gender(immigration: DataFrame) -> DataFrame:
 
 def weekday_arrivals(immigration: DataFrame, calendar: DataFrame) -> DataFrame:
     """Arrivals per entry port and weekday (Sunday = 1) of the arrival date, read from
-    the Time calendar; records without an arrival date are left out.
-
-    The calendar has one row per observed date, so it is joined as a broadcast
-    dimension after its size is checked."""
-    days = broadcast_if_bounded(calendar.select(F.col("date_ref"), F.col("weekday")))
+    the Time calendar; records without an arrival date are left out."""
+    days = calendar.select("date_ref", "weekday")
     return (
         immigration.join(days, F.col("arrdate_todate") == F.col("date_ref"))
         .groupBy("i94port", "weekday")
@@ -178,10 +175,13 @@ def unmapped_travel_codes(travel: DataFrame, codes: CodeLists) -> DataFrame:
 
     Codes are counted first (one row per distinct code and role), so the anti joins
     against the code lists only see distinct codes."""
+    keys = broadcast_each_if_bounded(
+        [code_keys(getattr(codes, attr), "value", numeric) for _, _, attr, numeric in _ROLES]
+    )
     parts = []
-    for role, col, attr, numeric in _ROLES:
-        counts = travel.groupBy(F.col(col).alias("raw")).agg(_rows().alias("records"))
-        missing = unmatched_codes(counts, "raw", getattr(codes, attr), "value", numeric)
+    for (role, col, _, numeric), known in zip(_ROLES, keys):
+        counts = travel.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("raw")).agg(_rows().alias("records"))
+        missing = counts.join(known, F.col("raw") == F.col("__key"), "left_anti")
         text = whole_number_text("raw") if numeric else F.col("raw")
         parts.append(missing.select(F.lit(role).alias("role"), text.alias("code"), "records"))
     out = parts[0]
@@ -190,24 +190,35 @@ def unmapped_travel_codes(travel: DataFrame, codes: CodeLists) -> DataFrame:
     return out
 
 
+def _copies_per_file(travel: DataFrame) -> DataFrame:
+    """``cicid, src_file, n``: rows that equal each other in both are copies, so these two
+    columns are all that counting repeats needs to shuffle."""
+    return travel.groupBy("cicid", "src_file").agg(_rows().alias("n"))
+
+
 def duplicate_travel_records(travel: DataFrame) -> DataFrame:
     """Record ids found in more than one raw row: copies, distinct files, and whether
     all copies agree in every column except the batch file and batch month.
 
-    Agreement is tested with the smallest and largest row image per id (an exact,
-    order-based comparison), which aggregates partially inside each map task."""
+    Ids are counted first. Only rows of repeated ids are then compared, by the smallest and
+    largest row image per id (an exact, order-based comparison)."""
+    whole = F.col("cicid").try_cast("bigint")
+    repeated = (
+        _copies_per_file(travel)
+        .groupBy(whole.alias("id"))
+        .agg(F.sum("n").alias("copies"), F.count_distinct("src_file").cast("int").alias("files"))
+        .where("copies > 1")
+    )
     others = [c for c in travel.columns if c not in ("src_file", "i94mon", "cicid")]
     image = F.struct(*[F.col(c) for c in others])
-    return (
-        travel.groupBy(F.col("cicid").try_cast("bigint").alias("cicid"))
-        .agg(
-            _rows().alias("copies"),
-            F.countDistinct("src_file").cast("int").alias("files"),
-            F.min(image).alias("lo"),
-            F.max(image).alias("hi"),
-        )
-        .where(F.col("copies") > 1)
-        .select("cicid", "copies", "files", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+    images = (
+        travel.withColumn("id", whole)
+        .join(repeated.select("id"), "id", "left_semi")
+        .groupBy("id")
+        .agg(F.min(image).alias("lo"), F.max(image).alias("hi"))
+    )
+    return repeated.join(images, "id").select(
+        F.col("id").alias("cicid"), "copies", "files", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 
 
@@ -255,10 +266,6 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
     arr, dep = F.col("arrdate"), F.col("depdate")
     arr_ok = arr.isNotNull() & ~F.isnan(arr) & (arr != 0)
     dep_ok = dep.isNotNull() & ~F.isnan(dep) & (dep != 0)
-    # Extra copies of identical rows within a file: rows minus distinct rows, per file.
-    copies = travel.groupBy(*travel.columns).agg(_rows().alias("n")).agg(
-        F.sum(F.col("n") - 1).alias("repeated_in_file")
-    )
     flags = rows.agg(
         F.count_if(~arr_ok).alias("null_arrival"),
         F.count_if(dep == 0).alias("zero_departure"),
@@ -281,15 +288,17 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
         "repeated_across_files",
         "late_record",
     ]
-    # Rows whose id occurs in more than one file, summed over ids.
-    across = (
-        travel.groupBy("cicid")
-        .agg(F.countDistinct("src_file").alias("files"), _rows().alias("n"))
-        .agg(F.sum(F.when(F.col("files") > 1, F.col("n"))).alias("repeated_across_files"))
-    )
-    both = flags.unionByName(copies, allowMissingColumns=True).unionByName(
-        across, allowMissingColumns=True
+    # Extra copies within a file, and rows whose id occurs in more than one file.
+    repeats = (
+        _copies_per_file(travel)
+        .groupBy("cicid")
+        .agg(_rows().alias("files"), F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("extra"))
+        .agg(
+            F.sum("extra").alias("repeated_in_file"),
+            F.sum(F.when(F.col("files") > 1, F.col("n"))).alias("repeated_across_files"),
+        )
     )
+    both = flags.unionByName(repeats, allowMissingColumns=True)
     summed = both.agg(*[F.sum(c).cast("bigint").alias(c) for c in issues])
     stack = ", ".join(f"'{c}', `{c}`" for c in issues)
     return summed.selectExpr(f"stack({len(issues)}, {stack}) AS (issue, records)").select(
@@ -300,23 +309,22 @@ def travel_record_issues(travel: DataFrame, codes: CodeLists) -> DataFrame:
 def reconcile_travel_counts(travel: DataFrame, codes: CodeLists) -> DataFrame:
     """Per batch file: rows received, distinct rows received, rows the Immigration build
     produces from the file, and the difference (processed - received)."""
-    received = travel.groupBy("src_file").agg(_rows().alias("received"))
-    distinct_received = (
-        travel.distinct().groupBy(F.col("src_file").alias("__f1")).agg(_rows().alias("distinct_received"))
+    received = (
+        _copies_per_file(travel)
+        .groupBy("src_file")
+        .agg(F.sum("n").alias("received"), _rows().alias("distinct_received"))
     )
     processed = (
-        decode_travel(travel, codes)
-        .distinct()
+        decode_distinct_travel(travel, codes)
         .groupBy(F.col("src_file").alias("__f2"))
         .agg(_rows().alias("processed"))
     )
     return (
-        received.join(distinct_received, F.col("src_file").eqNullSafe(F.col("__f1")), "left")
-        .join(processed, F.col("src_file").eqNullSafe(F.col("__f2")), "left")
+        received.join(processed, F.col("src_file").eqNullSafe(F.col("__f2")), "left")
         .select(
             "src_file",
             "received",
-            F.coalesce("distinct_received", F.lit(0)).alias("distinct_received"),
+            "distinct_received",
             F.coalesce("processed", F.lit(0)).alias("processed"),
             (F.coalesce("processed", F.lit(0)) - F.col("received")).alias("difference"),
         )

@@ -34,6 +34,13 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders right under ``root`` whose write has finished, in the order of their names."""
+    fs, p = _fs(spark, root)
+    found = [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return sorted(f for f in found if exists(spark, f"{f}/_SUCCESS"))
+
+
 def move_if_absent(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst`` unless ``dst`` already exists (so repeating a move is
     harmless). Returns True when the file was moved."""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citylake.sources.files import exists
+
 
 def write_table(
     df: DataFrame,
@@ -35,14 +37,13 @@ def write_table(
       cluster's default parallelism, so thousands of small folders are written by all
       task slots at once instead of being merged into a few tasks.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by and spread == "hash":
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        observed = observed.repartition(slots, *partition_by)
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     elif partition_by:
-        observed = observed.hint("rebalance", *partition_by)
-    writer = observed.write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
+        df = df.hint("rebalance", *partition_by)
+    # Counted after the shuffle: a map stage that runs again would count its rows twice.
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -63,11 +64,13 @@ def read_partition(
     spark: SparkSession, path: str, schema: StructType, **values: int
 ) -> DataFrame:
     """Read the rows of the partitions whose columns equal ``values`` (for example
-    ``year=2016, month=1``); only those folders are listed and scanned."""
-    df = read_table(spark, path, schema)
-    for col, value in values.items():
-        df = df.where(F.col(col) == F.lit(value))
-    return df
+    ``year=2016, month=1``, in the order of the folders); only those folders are listed and
+    scanned. A partition that does not exist has no rows."""
+    folder = "/".join([path.rstrip("/"), *(f"{col}={value}" for col, value in values.items())])
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", path).parquet(folder)
+    return df.select(*schema.fieldNames())
 
 
 def read_leaf_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:

@@ -46,11 +46,14 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_tagged_files(
     spark: SparkSession, paths: list[str], file_column: str = "src_file", fmt: str = "parquet"
 ) -> DataFrame:
-    """Read several batch files as one table in a single scan, tagging every row with the
-    name of the file it came from. Columns missing from some files come back NULL
-    (schemas are merged by name)."""
+    """Read several batches as one table in a single scan, tagging every row with the last
+    part of its batch's path. A batch is a file, or a folder of part files. Columns missing
+    from some files come back NULL (schemas are merged by name)."""
     df = spark.read.format(fmt).option("mergeSchema", "true").load(paths)
-    return df.withColumn(file_column, F.col("_metadata.file_name"))
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
+    file = F.col("_metadata.file_path")
+    inside = [F.when(file.contains(f"/{n}/") | file.endswith(f"/{n}"), F.lit(n)) for n in names]
+    return df.withColumn(file_column, F.coalesce(*inside, F.col("_metadata.file_name")))
 
 
 @dataclass(frozen=True)

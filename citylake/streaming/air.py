@@ -4,8 +4,8 @@ Readings arrive in any order, including days long past. The cleaning rules of th
 Pollution table are applied to each row as it arrives (the source row number is unique,
 so no two rows are repeats of each other), and a stateful streaming aggregation keeps
 the sum and count of each index per city and day in the checkpointed state store. Each
-trigger rewrites the small result table in full, which makes a replayed trigger
-harmless.
+trigger writes the small result table in full to a folder of its own: readers keep what
+they have opened, and a replayed trigger is harmless.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from citylake.plans.air import AQI_COLUMNS
 from citylake.plans.tables import pollution_rows
+from citylake.sources.files import finished_folders
 
 
 def start_city_air_quality(
@@ -39,7 +40,7 @@ def start_city_air_quality(
     )
 
     def each_batch(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(result_path)
+        result.write.mode("overwrite").parquet(f"{result_path}/trigger-{batch_id:012d}")
 
     writer = (
         daily.writeStream.outputMode("complete")
@@ -51,4 +52,5 @@ def start_city_air_quality(
 
 
 def read_city_air_quality(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    """The result of the latest finished trigger."""
+    return spark.read.parquet(finished_folders(spark, result_path)[-1])

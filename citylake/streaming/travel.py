@@ -1,21 +1,22 @@
-"""Streaming ingest of travel batch files.
-
-Each landed file holds whole batch files (``src_file``), so repeats within a batch file
-are all inside one micro-batch and can be removed there with the batch rules.
-
-* :func:`start_travel_ingest` appends the decoded rows of each micro-batch to the
-  Immigration table. The micro-batch is first written to a hidden staging folder named
-  by its batch id (a rerun overwrites it with the same rows), then each staged file is
-  moved into its year/month folder under a name made of the batch id (one file per
-  folder and batch), skipping files already moved. Readers never see the staging folder, and a batch that is
-  replayed after a stop publishes nothing twice.
-* :func:`start_port_flow_counts` keeps per-batch partial counts of arrivals and
-  departures per day and port, each batch in its own folder (overwritten on replay);
-  :func:`port_flows_from_counts` adds them up, so a late file updates earlier days.
+"""Streaming ingest of travel batches.
+
+A batch lands as a folder of any number of part files. When all of them are there,
+:func:`announce_batch` adds a small marker that names the folder; the streams read markers, so
+they see a batch whole and can remove its repeats with the rules of the batch build.
+
+* :func:`start_travel_ingest` appends the decoded rows of each batch to the Immigration table.
+  They are first written to a hidden staging folder. Once that write has finished, its files are
+  moved into their year/month folders one by one. A batch that is replayed after a stop moves
+  only the files that are left, and one that is announced twice adds nothing.
+* :func:`start_port_flow_counts` keeps partial counts of arrivals and departures per day and
+  port, each batch in its own folder (overwritten on replay); :func:`port_flows_from_counts`
+  adds them up, so a late batch updates earlier days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from citylake.plans.flows import PORT_COLUMNS, flow_side_counts
 from citylake.plans.schemas import IMMIGRATION
 from citylake.plans.tables import build_immigration
-from citylake.sources.files import data_files, move_if_absent
+from citylake.sources.files import data_files, exists, move_if_absent
 from citylake.sources.lake import read_table
 from citylake.sources.raw import CodeLists
 
@@ -33,38 +34,37 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def travel_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 4) -> DataFrame:
-    """Landed travel files as a stream (Parquet, in arrival order)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def announce_batch(spark: SparkSession, landing_dir: str, folder: str) -> None:
+    """Tell the streams over ``landing_dir`` that all files of the batch in ``folder`` are there."""
+    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("append").text(f"{landing_dir}/ready")
+
+
+def _each_landed_batch(spark: SparkSession, landing_dir: str, schema: StructType, handle: Callable[[DataFrame, str], None]):
+    """A stream writer that calls ``handle(rows, batch name)`` for every announced batch."""
 
+    def each_trigger(markers: DataFrame, _: int) -> None:
+        for marker in markers.distinct().orderBy("value").collect():
+            folder = marker["value"].rstrip("/")
+            handle(spark.read.schema(schema).parquet(folder), folder.rsplit("/", 1)[-1])
 
-def publish_batch(
-    spark: SparkSession, rows: DataFrame, table_root: str, batch_id: int, slots: int = 16
-) -> None:
-    """Stage ``rows`` for ``batch_id`` and move the staged files into the table.
-
-    Rows are hashed by year and month, so each partition folder receives exactly one
-    staged file per batch, published as ``b<batch id>.parquet``. A replayed batch stages
-    the same rows again and finds its files already in place (or moves the ones a stop
-    left behind), so nothing is published twice.
-    """
-    staging = f"{table_root}/_staging/batch={batch_id}"
-    rows.repartition(slots, "year", "month").write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("year", "month").parquet(staging)
-    marker = f"batch={batch_id}/"
-    targets = {}
+    markers = spark.readStream.option("maxFilesPerTrigger", 4).text(f"{landing_dir}/ready")
+    return markers.writeStream.foreachBatch(each_trigger)
+
+
+def publish_batch(spark: SparkSession, rows: DataFrame, table_root: str, batch: str) -> None:
+    """Stage the ``rows`` of a batch and move the staged files into the table.
+
+    Rows are gathered by year and month; a month that holds most of the batch is split over
+    several tasks and files. Files only move once staging has finished, and a finished staging
+    folder is never written again, so a replay goes on where a stop left off."""
+    staging = f"{table_root}/_staging/{batch}"
+    if not exists(spark, f"{staging}/_SUCCESS"):
+        rows.hint("rebalance", "year", "month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("year", "month").parquet(staging)
     for src in data_files(spark, staging):
-        folder = src[src.index(marker) + len(marker) :].rsplit("/", 1)[0]
-        if folder in targets:
-            raise RuntimeError(f"more than one staged file for {folder} in batch {batch_id}")
-        targets[folder] = src
-    for folder, src in targets.items():
-        move_if_absent(spark, src, f"{table_root}/{folder}/b{batch_id:012d}.parquet")
+        folder, name = src.split(f"/_staging/{batch}/", 1)[1].rsplit("/", 1)
+        move_if_absent(spark, src, f"{table_root}/{folder}/{batch}-{name}")
 
 
 def start_travel_ingest(
@@ -77,14 +77,12 @@ def start_travel_ingest(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start appending landed travel files to the Immigration table at ``table_root``."""
+    """Start appending announced travel batches to the Immigration table at ``table_root``."""
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(spark, build_immigration(batch, codes), table_root, batch_id)
+    def publish(rows: DataFrame, batch: str) -> None:
+        publish_batch(spark, build_immigration(rows, codes), table_root, batch)
 
-    writer = travel_stream(spark, landing_dir, travel_schema).writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = _each_landed_batch(spark, landing_dir, travel_schema, publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -103,15 +101,12 @@ def start_port_flow_counts(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start counting arrivals and departures per day and port for each micro-batch."""
+    """Start counting arrivals and departures per day and port for each announced batch."""
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = flow_side_counts(build_immigration(batch, codes), [])
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id}")
+    def count(rows: DataFrame, batch: str) -> None:
+        flow_side_counts(build_immigration(rows, codes), []).write.mode("overwrite").parquet(f"{counts_root}/batch={batch}")
 
-    writer = travel_stream(spark, landing_dir, travel_schema).writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = _each_landed_batch(spark, landing_dir, travel_schema, count).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -1,5 +1,6 @@
 """Column expressions: date conversion, date-text validation, casts and label parts."""
 
+from citylake.functions import text_to_double, text_to_int
 import datetime as dt
 
 from hypothesis import given, settings
@@ -165,3 +166,10 @@ def test_sas_dates_match_python(spark, values):
     got = {r.i: r.d for r in df.select("i", sas_days_to_date("x").alias("d")).collect()}
     for i, v in enumerate(values):
         assert got[i] == _python_sas_date(v), v
+
+
+def test_numbers_with_type_suffix_are_no_numbers(spark):
+    texts = ["12d", "1f", "3.5D", "12", "1e3", "0.0", "x", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(text_to_double("t"), text_to_int("t")).collect()]
+    assert got == [(None, None)] * 3 + [(12.0, 12), (1000.0, 1000), (0.0, 0), (None, None), (None, None)]

@@ -46,11 +46,10 @@ def test_top_k_is_not_a_full_sort(spark):
 def test_flagship_reads_only_its_month(spark, data_root):
     from citylake import jobs
 
-    plan = _plan(jobs.population_air_trend(spark, f"{data_root}/sf0.001"))
-    scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
-    # Immigration and Pollution are read through year/month partition filters; the flat
-    # Demographic table has none.
-    pruned = [s for s in scans if "PartitionFilters: [isnotnull(year" in s]
-    assert len(pruned) == 2
-    assert all("(year" in s and "= 2016)" in s and "= 1)" in s for s in pruned)
-    assert "Python" not in plan
+    trend = jobs.population_air_trend(spark, f"{data_root}/sf0.001")
+    files = trend.inputFiles()
+    # The flat Demographic table has no month folders.
+    monthly = [f for f in files if "/Demographic/" not in f]
+    assert {f.split("/")[-4] for f in monthly} == {"Immigration", "Pollution"}
+    assert all("/year=2016/month=1/" in f for f in monthly)
+    assert "Python" not in _plan(trend)

@@ -83,8 +83,8 @@ def test_write_counts_rows_and_month_reads_prune(spark, data_root, scratch):
     n = write_table(imm, path, ("year", "month"))
     assert n == imm.count() == read_table(spark, path, IMMIGRATION).count()
     jan = read_partition(spark, path, IMMIGRATION, year=2016, month=1)
-    plan = jan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "isnotnull(year" in plan
+    assert jan.inputFiles() and all("/year=2016/month=1/" in f for f in jan.inputFiles())
+    assert read_partition(spark, path, IMMIGRATION, year=1999, month=1).count() == 0
     assert jan.count() == imm.where("year = 2016 AND month = 1").count()
     assert table_exists(spark, path) and not table_exists(spark, f"{scratch}/missing")
 

@@ -1,19 +1,21 @@
-"""Streaming ingest: a restart picks up new files only, and replaying a micro-batch
-publishes nothing twice."""
+"""Streaming ingest: batches of many part files count as a whole, a restart picks up new
+batches only, and replaying a batch publishes nothing twice."""
 
 import datetime as dt
+import os
 
 from citylake.plans import tables as T
-from citylake.sources.files import data_files, move_if_absent
+from citylake.sources.raw import read_tagged_files
 from citylake.streaming import travel as S
 from tests import rawdata as R
 
 
-def _land(spark, df, scratch, name):
-    """Write ``df`` as one Parquet file and move it into the landing folder whole."""
-    df.coalesce(1).write.parquet(f"{scratch}/incoming-{name}")
-    (src,) = data_files(spark, f"{scratch}/incoming-{name}")
-    move_if_absent(spark, src, f"{scratch}/landing/{name}.parquet")
+def _land(spark, df, scratch, name, parts=6):
+    """Land ``df`` as a folder of several part files and announce it."""
+    folder = f"{scratch}/landing/batches/{name}"
+    df.repartition(parts).write.parquet(folder)
+    S.announce_batch(spark, f"{scratch}/landing", folder)
+    return folder
 
 
 def _travel_rows(spark, src_file, n, start):
@@ -49,6 +51,21 @@ def test_restart_ingests_each_file_once(spark, scratch):
 def test_replayed_batch_publishes_once(spark, scratch):
     rows = T.build_immigration(_travel_rows(spark, "i94_mar16_sub.sas7bdat", 6, 300), R.codes(spark))
     root = f"{scratch}/Immigration"
-    S.publish_batch(spark, rows, root, 7)
-    S.publish_batch(spark, rows, root, 7)
+    S.publish_batch(spark, rows, root, "march")
+    S.publish_batch(spark, rows, root, "march")
     assert S.read_ingested(spark, root).count() == rows.count() == 6
+
+
+def test_copies_in_different_parts_count_once(spark, scratch):
+    one = {"cicid": 1.0, "src_file": "i94_jan16_sub.sas7bdat", "arrdate": R.day(dt.date(2016, 1, 5))}
+    batch = R.travel(spark, [one] * 12)
+    codes = R.codes(spark)
+    folder = _land(spark, batch, scratch, "jan", parts=12)
+    assert len([f for f in os.listdir(folder.removeprefix("file:")) if f.startswith("part-")]) > 4
+    S.announce_batch(spark, f"{scratch}/landing", folder)
+    S.start_travel_ingest(
+        spark, f"{scratch}/landing", batch.schema, codes, f"{scratch}/Immigration", f"{scratch}/checkpoint"
+    ).awaitTermination()
+    assert S.read_ingested(spark, f"{scratch}/Immigration").count() == 1
+    tagged = read_tagged_files(spark, [folder], "batch")
+    assert {r["batch"] for r in tagged.select("batch").collect()} == {"jan"}
