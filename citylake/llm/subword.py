@@ -65,10 +65,10 @@ def text_buckets(text: str | None):
 
 
 def text_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and their share of all its buckets."""
+    """Distinct buckets of a text and how often it has each."""
     found = np.concatenate([np.zeros(0, np.uint32), *text_buckets(text)])
     keys, counts = np.unique(found, return_counts=True)
-    return keys.astype(np.int32), (counts / max(1, len(found))).astype(np.float32)
+    return keys.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -95,6 +95,10 @@ class SubwordModel:
         return softmax((self.bias + GAIN * total / max(1, n)) / self.temperature)
 
 
+def _share(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.float32) / max(1, int(counts.sum()))
+
+
 def _train(bags, labels, n_classes: int, dim: int, epochs: int, rate: float, seed: int):
     rng = np.random.default_rng(seed)
     vectors = (rng.standard_normal((1 << BUCKET_BITS, dim)) / dim).astype(np.float32)
@@ -108,6 +112,7 @@ def _train(bags, labels, n_classes: int, dim: int, epochs: int, rate: float, see
             keys, share = bags[i]
             if not len(keys):
                 continue
+            share = _share(share)
             mean = GAIN * (share @ vectors[keys])
             error = softmax(mean @ layer + bias)
             error[labels[i]] -= 1
@@ -136,7 +141,7 @@ def fit(rows: list[tuple], classes: list, dim: int = 8, epochs: int = 5, rate: f
     table, bias = _train([rows[i][0] for i in learn], labels[learn], len(classes), dim, epochs, rate, seed)
     model = SubwordModel(classes, table, bias)
     check = np.flatnonzero(held if held.any() else ~held)
-    logits = np.array([bias + GAIN * (rows[i][0][1] @ table[rows[i][0][0]]) for i in check]).reshape(-1, len(classes))
+    logits = np.array([bias + GAIN * (_share(rows[i][0][1]) @ table[rows[i][0][0]]) for i in check]).reshape(-1, len(classes))
     if len(check):
         loss = {t: -np.log(softmax(logits / t)[np.arange(len(check)), labels[check]] + 1e-9).mean() for t in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0)}
         model.temperature = min(loss, key=loss.get)
@@ -161,11 +166,11 @@ def labelled_bags(rows: DataFrame) -> list[tuple]:
 
     def bags(ids, texts, labels):
         out = [text_bag(t) for t in texts]
-        return ids, labels, [k.tobytes() for k, _ in out], [s.tobytes() for _, s in out]
+        return ids, labels, [k.tobytes() for k, _ in out], [n.tobytes() for _, n in out]
 
     kind = rows.schema["label"].dataType.simpleString()
-    found = map_slices(rows.select("doc_id", "text", "label"), bags, f"doc_id bigint, label {kind}, keys binary, share binary")
+    found = map_slices(rows.select("doc_id", "text", "label"), bags, f"doc_id bigint, label {kind}, keys binary, counts binary")
     return [
-        ((np.frombuffer(r["keys"], np.int32), np.frombuffer(r["share"], np.float32)), r["label"])
+        ((np.frombuffer(r["keys"], np.int32), np.frombuffer(r["counts"], np.uint16)), r["label"])
         for r in sorted(found.collect(), key=lambda r: (r["doc_id"] * 2654435761 % 2**32, str(r["label"])))
     ]
