@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.plans import air, climate, demographics, flows, quality, tables, travel, visitors
+from citylake.plans import air, climate, demographics, flows, forecast, quality, tables, travel, visitors
 from citylake.plans.lake import (
     build_lake as _build_lake,
+    build_lake_from_files as _build_lake_from_files,
     open_lake,
     read_lake_table,
     required_key_violations,
@@ -26,10 +27,12 @@ from citylake.plans.lake import (
     write_lake_table,
 )
 from citylake.session import shared_dir
+from citylake.sources.deliveries import delivered_table
 from citylake.sources.raw import (
     AIR_QUALITY,
     AIRLINES,
     DEMOGRAPHICS,
+    SOURCE_FILES,
     TEMPERATURE,
     TRAVEL,
     CodeLists,
@@ -58,6 +61,18 @@ def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def scan_sas_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All travel records of the delivered SAS7BDAT batch files."""
+    return delivered_table(read_raw(spark, source_dir, SOURCE_FILES), TRAVEL)
+
+
+def build_lake_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build all six curated tables from the delivered original files; returns the records read
+    and the rows written for each table."""
+    root = f"{shared_dir(spark)}/citylake/deliveries/{uuid.uuid4().hex[:12]}"
+    return _build_lake_from_files(read_raw(spark, source_dir, SOURCE_FILES), f"{root}/raw", f"{root}/lake")
+
+
 def _build_one(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
     root = _work_root(spark, source_dir, "tables")
     rows = write_lake_table(df, root, name)
@@ -441,3 +456,20 @@ def city_visitor_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visitors present in each entry city on every day."""
     records = visitors.merge_batches(None, read_raw(spark, source_dir, TRAVEL))
     return visitors.city_visitor_stock(records, CodeLists.read(spark, source_dir).ports)
+
+
+# --- prediction -------------------------------------------------------------------------
+
+
+def predict_city_no2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily NO2 index per city from October 2016 on, predicted with and without traveler flows.
+    The errors of both predictions are logged side by side."""
+    lake = open_lake(spark, source_dir)
+    root = _work_root(spark, source_dir, "forecasts")
+    # Both models and the result read these rows, so they are computed once.
+    forecast.city_day_features(lake.immigration, lake.demographic, lake.pollution).write.parquet(f"{root}/features")
+    forecast.predict_city_no2(spark.read.parquet(f"{root}/features")).write.parquet(f"{root}/predictions")
+    predictions = spark.read.parquet(f"{root}/predictions")
+    errors = forecast.prediction_errors(predictions).first()
+    log.info("root mean squared error of the NO2 index: %s from the air alone, %s with flows", *errors)
+    return predictions

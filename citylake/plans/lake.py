@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from citylake.plans import tables as T
 from citylake.plans.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS, WRITE_SPREAD
 from citylake.session import shared_dir
+from citylake.sources.deliveries import land_delivery
 from citylake.sources.lake import read_partition, read_table, table_exists, write_table
-from citylake.sources.raw import RAW_TABLES, RawSources
+from citylake.sources.raw import AIR_QUALITY, AIRLINES, DEMOGRAPHICS, RAW_TABLES, TEMPERATURE, TRAVEL, RawSources
 
 LAKE_TABLES = ("Immigration", "WorldTemp", "Demographic", "Pollution", "Airline", "Time")
 COUNTS_SCHEMA = "table_name string, row_count bigint"
@@ -71,6 +72,26 @@ def build_lake(spark: SparkSession, raw: RawSources, lake_root: str) -> DataFram
     return spark.createDataFrame([(n, counts[n]) for n in LAKE_TABLES], COUNTS_SCHEMA)
 
 
+# The source whose records each lake table is made of.
+MAIN_SOURCES = {"Immigration": TRAVEL, "WorldTemp": TEMPERATURE, "Demographic": DEMOGRAPHICS, "Pollution": AIR_QUALITY, "Airline": AIRLINES}
+
+
+def build_lake_from_files(files: DataFrame, landing: str, lake_root: str) -> DataFrame:
+    """Build the six tables from a delivery of original source files (see
+    :mod:`citylake.sources.deliveries`).
+
+    The files are read into raw tables below ``landing`` first. Returns ``(table_name,
+    source_rows, row_count)``: the records in the files of the table's source, null for Time,
+    and the rows written."""
+    spark = files.sparkSession
+    landed = land_delivery(files, landing)
+    built = build_lake(spark, RawSources.read(spark, landing), lake_root).collect()
+    return spark.createDataFrame(
+        [(r["table_name"], landed.get(MAIN_SOURCES.get(r["table_name"])), r["row_count"]) for r in built],
+        "table_name string, source_rows bigint, row_count bigint",
+    )
+
+
 @dataclass(frozen=True)
 class Lake:
     """Readers over a written lake."""

@@ -2,8 +2,8 @@
 
 Each raw source is one table. In the extracts this library is usually fed, every table
 is a Parquet file or folder named ``<name>.parquet`` under one source folder; the
-original CSV and SAS files can be read with :mod:`citylake.sources.text_files` and
-:mod:`citylake.sources.sas` into the same shapes.
+original text and SAS files are brought into the same shapes by
+:mod:`citylake.sources.deliveries`.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ TEMPERATURE = "city_temperature"
 DEMOGRAPHICS = "city_demographics"
 AIR_QUALITY = "air_quality"
 AIRLINES = "airline_registry"
+# The original files of all sources, one row per file.
+SOURCE_FILES = "source_files"
 
 RAW_TABLES = (
     TRAVEL,

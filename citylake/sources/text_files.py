@@ -12,8 +12,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.operators.cleaning import replace_sentinel
-
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headed delimited text, all columns as strings, whatever the file extension.
@@ -63,8 +61,3 @@ def read_airlines(spark: SparkSession, path: str) -> DataFrame:
     """Airline registry (``.dat`` text with a header). The ``\\N`` marker is kept as text;
     the Airline builder turns it into NULL."""
     return read_delimited(spark, path)
-
-
-def read_airlines_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Airline registry with every ``\\N`` cell already NULL."""
-    return replace_sentinel(read_airlines(spark, path), "\\N")

@@ -2,14 +2,12 @@
 
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from citylake.plans.schemas import IMMIGRATION
 from citylake.sources import text_files
 from citylake.sources.lake import read_partition, read_table, table_exists, write_table
 from citylake.sources.raw import AIR_QUALITY, DEMOGRAPHICS, TRAVEL, read_raw
-from citylake.sources.sas import read_batch_files
 
 
 def _rows(df):
@@ -52,27 +50,6 @@ def test_air_quality_headers_normalized(spark, data_root, scratch):
     assert set(back.columns) == set(raw.columns)
 
 
-def test_batch_file_reader_one_task_per_file(spark, data_root, scratch):
-    travel = read_raw(spark, f"{data_root}/sf0.001", TRAVEL)
-    files = sorted(r[0] for r in travel.select("src_file").distinct().collect())[:3]
-    paths = []
-    for f in files:
-        p = f"{scratch}/{f}"
-        travel.where(F.col("src_file") == f).drop("src_file").toPandas().to_pickle(p)
-        paths.append(p)
-
-    # Stand-in decoder reading pickled frames in chunks (no SAS writer is available).
-    def decoder(path, chunk_rows):
-        pdf = pd.read_pickle(path)
-        for i in range(0, len(pdf), chunk_rows):
-            yield pdf.iloc[i : i + chunk_rows]
-
-    df = read_batch_files(spark, paths, travel.schema, chunk_rows=100, decoder=decoder)
-    expected = travel.where(F.col("src_file").isin(*files))
-    assert df.count() == expected.count()
-    assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
-
-
 def test_write_counts_rows_and_month_reads_prune(spark, data_root, scratch):
     from citylake.plans import tables as T
     from citylake.sources.raw import CodeLists
