@@ -40,6 +40,8 @@ _MARKER = re.compile(
     rf"\s*(?:#{{1,4}}\s*({_NAMES})\s*(?::|$)|\*\*({_NAMES}):?\*\*:?|\[({_NAMES})\]:?|<\|(?:im_start\|>)?({_NAMES})(?:\|>)?|({_NAMES})\s*:)\s*", re.I
 )
 _END = re.compile(r"\s*<\|(?:im_end|end|eot_id)\|>\s*$")
+# A part holds about as many turns, or bytes of text, as these.
+PART_TURNS, PART_BYTES = 20_000, 32 << 20
 # Chance that a marker names another role than the speaker's.
 MARKER_ERROR = 0.01
 OUTPUT = "conv_id bigint, turn bigint, part int, role string, marked boolean, content string, rendered string"
@@ -146,7 +148,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     of their content, and repeated rows all stay. An empty table gives no rows.
     """
     rows = turns.select("conv_id", "turn", F.xxhash64("role", "text").alias("tie"), F.col("role").alias("speaker"), "text")
-    rows = rows.repartitionByRange("conv_id", "turn", "tie").withColumn("stretch", F.spark_partition_id())
+    n, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = 1 + n // PART_TURNS + size // PART_BYTES
+    rows = rows.repartitionByRange(parts, "conv_id", "turn", "tie").withColumn("stretch", F.spark_partition_id())
     dealt = stored(rows, "turns")
 
     def count(table: pa.Table) -> pa.Table:

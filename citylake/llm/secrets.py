@@ -1,7 +1,7 @@
 """Credentials in texts: candidate strings judged by a random forest, and their redaction.
 
 Everything runs as column expressions on each text's own row, without a shuffle. A pattern finds
-long strings with a digit. Most of them are harmless: identifiers, paths, checksums, numbers. A
+long strings with a digit, and access keys that happen to have none. Most of them are harmless: identifiers, paths, checksums, numbers. A
 random forest tells them apart by the string's length, its changes between character classes,
 how much of it a dictionary covers, whether it lies in a path, and the words beside it. The
 trees become nested conditions inside the query.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.warc import base32_of_hex
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|A[KS]IA[A-Z]{16})[A-Za-z0-9+/_-]{16,}+={0,2}"
 # Characters before and after a candidate that count as its surroundings.
 BEFORE, AFTER = 60, 10
 THRESHOLD = 0.5

@@ -29,9 +29,10 @@ from citylake.llm.storage import stored
 BLOCKS = 3
 # Expected fingerprints that live in one shard.
 SHARD_ROWS = 1024
-# Fingerprints from which the trees choose vantage values and radii. They shape the shards
-# only; every fingerprint is searched, whatever the sample.
-TREE_SAMPLE = 30_000
+# Fingerprints from which the trees choose vantage values and radii: at least, at most, and for
+# each shard. They shape the shards only; every fingerprint is searched, whatever the sample.
+TREE_SAMPLE = (30_000, 1_000_000)
+SAMPLE_PER_SHARD = 16
 # A shard that outgrows this (many fingerprints alike in one block) is compared in tiles.
 TILE_ROWS = 8192
 # Cells of the distance matrix computed at a time.
@@ -90,7 +91,7 @@ def build_tree(values: np.ndarray, share: float) -> list[tuple]:
         nonlocal leaves
         me = len(nodes)
         nodes.append(())
-        if len(part) > max(16, share * len(values)):
+        if len(part) > max(SAMPLE_PER_SHARD, share * len(values)):
             for vantage in part[:: max(1, len(part) // 4)][:4]:
                 distance = np.bitwise_count(part ^ vantage)
                 radius = int(np.median(distance))
@@ -155,9 +156,10 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     most ``max_bits`` bits; a cluster gives a few links per member, not all its pairs.
     """
     total = prints.count()
-    share = math.ceil(10**9 * TREE_SAMPLE / max(1, total))
+    size = min(max(TREE_SAMPLE[0], SAMPLE_PER_SHARD * total // SHARD_ROWS), TREE_SAMPLE[1])
+    share = math.ceil(10**9 * size / max(1, total))
     sample = prints.where(F.pmod(F.xxhash64("fp"), F.lit(10**9)) < share).select("fp").orderBy("fp")
-    seen = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
+    seen = sample.toArrow()["fp"].to_numpy().astype(np.int64).view(np.uint64)
     np.random.default_rng(0).shuffle(seen)
     masks = [np.uint64(m) for m in _block_masks(BLOCKS)]
     trees = [build_tree(seen & m, SHARD_ROWS / max(1, total)) for m in masks]

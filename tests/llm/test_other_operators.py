@@ -47,7 +47,8 @@ def _talk(n, conv=1):
     return rows
 
 
-def test_roles_are_recovered_across_parts(spark):
+def test_roles_are_recovered_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 60)
     table = _turns(spark, _talk(400)).repartition(4)
     got = chat.format_conversations(table).orderBy("turn").collect()
     assert [r["role"] for r in got] == ["user", "assistant"] * 200
