@@ -2,6 +2,7 @@
 same inputs leaves the same tables."""
 
 from citylake.plans.lake import LAKE_TABLES, Lake, build_lake, required_key_violations, stored_row_counts
+from citylake.sources.lake import read_partition, write_table
 from citylake.sources.raw import RawSources
 
 
@@ -23,3 +24,13 @@ def test_rebuild_is_stable(spark, data_root, scratch):
     assert sorted(os.listdir(scratch)) == sorted(LAKE_TABLES)
     rules = {(r.table_name, r.column_name): r.violations for r in required_key_violations(lake).collect()}
     assert len(rules) == 10 and rules[("Immigration", "cicid")] == 0
+
+
+def test_appended_batch_joins_its_month(spark, scratch):
+    schema = "id long, year int, month int"
+    first = spark.createDataFrame([(1, 2016, 1), (2, 2016, 2)], schema)
+    second = spark.createDataFrame([(3, 2016, 2), (4, 2016, 3)], schema)
+    assert write_table(first, scratch, ("year", "month")) == 2
+    assert write_table(second, scratch, ("year", "month"), mode="append") == 2
+    stored = {m: {r.id for r in read_partition(spark, scratch, first.schema, year=2016, month=m).collect()} for m in (1, 2, 3)}
+    assert stored == {1: {1}, 2: {2, 3}, 3: {4}}
