@@ -1,10 +1,12 @@
 """Credentials in texts: candidate strings judged by a random forest, and their redaction.
 
 Everything runs as column expressions on each text's own row, without a shuffle. A pattern finds
-long strings with a digit, and access keys that happen to have none. Most of them are harmless: identifiers, paths, checksums, numbers. A
-random forest tells them apart by the string's length, its changes between character classes,
-how much of it a dictionary covers, whether it lies in a path, and the words beside it. The
-trees become nested conditions inside the query.
+long strings wherever they stand, and shorter ones where a credential is expected: after a name
+such as ``password``, and before the ``@`` of an address with a login. Most of them are harmless:
+long words, identifiers, paths, checksums, placeholders. A random forest tells them apart by the
+string's length, its changes between character classes, how much of it a dictionary covers,
+whether it lies in a path, and the words beside it. The trees become nested conditions inside the
+query.
 """
 
 from __future__ import annotations
@@ -16,14 +18,31 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.llm.storage import stored
 from citylake.llm.warc import base32_of_hex
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|A[KS]IA[A-Z]{16})[A-Za-z0-9+/_-]{16,}+={0,2}"
+# A name that ends like a credential's, and what stands between it and the value. The lookahead
+# passes over words without such a sign at little cost.
+NAMED = (
+    r"""(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]++["']?\s{0,2}[:=])"""
+    r"[A-Za-z0-9+/_.-]{0,64}?"
+    r"(?i:pass(?:word|wd|wort|phrase|code)?|pwd|secret|token|key|credential|auth(?:orization)?)(?:[_-]?[A-Za-z0-9]{1,12})?"
+    r"""["']?\s{0,2}(?:=>|:=|[=:])\s{0,2}(?i:(?:bearer|basic)\s)?"""
+)
+LOGIN = r"://[^\s/:@]{0,64}:"
+# A value without quotes ends at a blank, a tag or the next setting; a mark after it is not its own.
+BARE = r"""(?!["'])(?:(?![&;,]\s?\w{1,30}=|</?[A-Za-z])\S){6,}(?<![.,;:)\]}"'])"""
+CANDIDATE = (
+    rf"""{NAMED}(?:"[^\s"]{{6,}}|'[^\s']{{6,}}|{BARE})|{LOGIN}[^\s/]+(?=@)"""
+    r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"
+)
+# The part of a candidate before its value.
+LEAD = rf"""^(?:{NAMED}["']?(?=\S{{6}})|{LOGIN})"""
 # Characters before and after a candidate that count as its surroundings.
 BEFORE, AFTER = 60, 10
 THRESHOLD = 0.5
 REDACTED = "[REDACTED]"
-TREES, DEPTH, EXAMPLES = 15, 6, 6000
+TREES, DEPTH, EXAMPLES = 15, 9, 16000
 
 # Words that identifiers, file names and addresses are made of.
 DICTIONARY = (
@@ -36,7 +55,9 @@ DICTIONARY = (
     "print product profile project public query range record region release report request result review sample "
     "search section series server service session setting shop site size source start state static status step store "
     "story style summary support system table target task template test text theme thread thumb time title tool topic "
-    "type update upload user value version video view volume web week widget window year"
+    "type update upload user value version video view volume web week widget window year "
+    "boolean change changed empty enter false forgot forgotten hidden incorrect integer invalid missing must never none "
+    "null optional password please required reset secret string token true undefined unknown wrong your"
 ).split()
 
 
@@ -55,12 +76,17 @@ def features(text: Column, before: Column, after: Column) -> dict[str, Column]:
         "digits": _share("[0-9]", text),
         "capitals": _share("[A-Z]", text),
         "separators": _share("[+/_-]", text),
+        "symbols": _share("[^A-Za-z0-9+/_-]", text),
+        "consonants": _share("[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{4,}", text),
         "variety": F.size(F.array_distinct(F.split(text, ""))) / F.length(text),
         "dictionary": _share("|".join(sorted(DICTIONARY, key=len, reverse=True)), F.lower(text)),
+        "access_key": flag(text.rlike("^A[KS]IA[A-Z0-9]{16}$")),
+        "reference": flag(text.rlike(r"^(\$[{(]|\$[A-Z_]+$|<|\{|\[|%\w+%|[*.xX_-]+$)|\w[(\[]")),
+        "login": flag(before.rlike(r"://[^\s/:@]*:$") & after.startswith("@")),
         "in_path": flag(before.rlike(r"(://|www\.|[/\\.@])\S*$")),
         "assigned": flag(before.rlike(r"""[=:]\s{0,2}["']?$""")),
         "quoted": flag(before.rlike("""["']$""") & after.rlike("""^["']""")),
-        "named_secret": flag(before.rlike(r"(?i)(key|token|secret|passw\w*|pwd|auth\w*|bearer|credential\w*)\W{0,6}$")),
+        "named_secret": flag(before.rlike(r"(?i)(key|token|secret|pass\w*|pwd|auth\w*|bearer|basic|credential\w*)([_-]?[a-z0-9]{1,12})?\W{0,6}$")),
         "named_other": flag(before.rlike(r"(?i)\b(sha\d*|md5|commit|revision|uuid|guid|id|checksum|digest|hash|build|version|order|phone|card|isbn)\W{0,4}$")),
     }
 
@@ -75,6 +101,16 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     n = lambda size: F.substring(F.regexp_replace(F.conv(F.substring(hexes, 1, 15), 16, 10), "^", "9"), 1, size)
     dashed = F.regexp_replace(F.substring(hexes, 1, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     short = F.substring(hexes, 1, 40)
+    size = lambda low, high: (F.pmod(F.hash("id", F.lit("size")), F.lit(high - low + 1)) + low).cast("int")
+    pick = lambda i, *values: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.hash("id", F.lit(f"pick{i}")), F.lit(len(values))) + 1).cast("int"))
+    letters = F.translate(base64, "0123456789+/", "qWzRtYpSdFgH")
+    # Made-up words from common syllables: as passwords with digits and signs, as prose without.
+    syllables = "an ber con der ed en er ge heit hou in ing ion ka la lo ment mo ne on ou que ra re sch st ta th ti tion ung ver".split()
+    spoken = lambda low, high: F.array_join(F.slice(F.array(*(pick(f"s{i}", *syllables) for i in range(high))), F.lit(1), size(low, high)), "")
+    human = F.concat(F.initcap(spoken(2, 3)), pick("m", "", "&", "!", "_", "#", "$", "."), F.substring(n(9), 3, 3), pick("e", "", "x", "!", "Z", "?"))
+    mixed = F.concat(F.substring(base64, 1, size(3, 12)), pick("m", "&", "!", "", "#", "7", "%"), F.substring(letters, 20, 4))
+    named = pick("n", "password=", "pwd: ", "db_password = ", "the secret: ", "auth=", "passwd=")
+    camel = F.concat(word(1), F.initcap(word(2)), F.initcap(word(3)), F.initcap(word(4)))
     forms = [
         (1, "see ", F.concat(F.lit("AKIA"), F.substring(base32, 1, 16)), " "),
         (1, "the password=", F.substring(hexes, 1, 18), " "),
@@ -83,6 +119,31 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (1, "Authorization: Bearer ", base64, "\n"),
         (1, 'secret_key="', F.substring(base64, 1, 40), '"'),
         (1, "use ", F.concat(F.lit("ghp_"), F.substring(F.regexp_replace(base64, "[+/]", "x"), 1, 36)), " "),
+        (1, "see ", F.concat(pick("a", "AKIA", "ASIA"), F.translate(F.substring(base32, 1, 16), "234567", "QWXZKV")), " "),
+        (1, "and ", F.concat(pick("a", "AKIA", "ASIA"), F.translate(F.substring(base32, 9, 16), "234567", "AEIOUN")), "."),
+        (1, "api_key: ", F.substring(letters, 1, 40), "\n"),
+        (1, "use ", F.substring(letters, 1, size(24, 40)), " "),
+        (1, "and ", base64, " "),
+        (1, named, human, " "),
+        (1, named, mixed, " "),
+        (1, F.concat(named, F.lit('"')), human, '"'),
+        (1, named, F.lower(F.substring(letters, 1, size(6, 14))), " "),
+        (1, named, spoken(3, 4), " "),
+        (1, "postgres://service:", human, "@db/x"),
+        (1, "https://someone:", F.substring(mixed, 1, size(3, 12)), "@host/"),
+        (1, "redis://bob:", F.concat(spoken(2, 3), F.substring(n(9), 3, 2)), "@db/x"),
+        (1, "amqp://bob:", spoken(2, 4), "@db/x"),
+        (0, named, pick("w", *DICTIONARY), " "),
+        (0, named, F.concat(word(1), pick("j", "-", "_", ".", ""), word(2)), " "),
+        (0, named, F.concat(pick("r", "${", "os.environ[", "get_", "<", "{{", "config."), word(1), pick("c", "}", "]", "()", ">", "}}", "(x)")), " "),
+        (0, named, pick("h", "******", "********", "xxxxxxxx", "......", "$PASSWORD", "$DB_SECRET"), " "),
+        (0, "the ", spoken(7, 14), " "),
+        (0, "", F.initcap(spoken(7, 14)), " "),
+        (0, "!! ", F.upper(spoken(7, 14)), "!!"),
+        (0, "call ", camel, "("),
+        (0, "the ", F.concat_ws("/", spoken(2, 4), word(2), word(3), word(4)), " "),
+        (0, "the ", F.concat_ws("-", spoken(3, 6), word(2), word(3)), " "),
+        (0, "\n", F.repeat(pick("l", "-", "_", "=-", "+-"), 20), "\n"),
         (0, "id ", dashed, " "),
         (0, "in ", dashed, "."),
         (0, "commit ", short, " "),
@@ -93,14 +154,21 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (0, "number ", n(16), " "),
         (0, "and ", F.concat(word(1), word(2), word(3), n(3)), " "),
     ]
-    made = F.array(*(F.struct(t.alias("text"), F.lit(b).alias("before"), F.lit(a).alias("after"), F.lit(y).alias("label")) for y, b, t, a in forms))
-    return spark.range(rows).select(F.element_at(made, (F.col("id") % len(forms) + 1).cast("int")).alias("f")).select("f.*")
+    # Conditions, since an array would make every form for every row.
+    form = F.col("id") % len(forms)
+    made = F.coalesce(
+        *(
+            F.when(form == i, F.struct(t.alias("text"), (b if isinstance(b, Column) else F.lit(b)).alias("before"), F.lit(a).alias("after"), F.lit(y).alias("label")))
+            for i, (y, b, t, a) in enumerate(forms)
+        )
+    )
+    return spark.range(rows).select(made.alias("f")).select("f.*")
 
 
 def train_forest(findings: DataFrame) -> str:
     """Fit the forest to findings as :func:`labelled_findings` gives them; returns its trees as
     Spark prints them. ``findings`` must hold both labels and fit a training set."""
-    table = findings.select("label", *(c.alias(n) for n, c in features(F.col("text"), F.col("before"), F.col("after")).items()))
+    table = stored(findings, "findings").select("label", *(c.alias(n) for n, c in features(F.col("text"), F.col("before"), F.col("after")).items()))
     names = [c for c in table.columns if c != "label"]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table).select("features", "label")
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11, featureSubsetStrategy="sqrt")
@@ -125,18 +193,24 @@ def forest_score(trees: str, found: Column, names: list[str]) -> Column:
 
 
 def _judged(text: Column, trees: str) -> tuple[Column, Column]:
-    """Pieces of ``text`` between its candidates, and the candidates with their scores."""
+    """Pieces of ``text`` between its candidates, and the candidates: ``lead`` (the name before
+    the value, if it belongs to the match), ``text`` (the value) and ``score``."""
     pieces = F.split(text, CANDIDATE, -1)
-    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    described = F.transform(
+    found = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda m: F.struct(F.regexp_extract(m, LEAD, 0).alias("lead"), m.alias("match")))
+    found = F.transform(found, lambda m: F.struct(m["lead"].alias("lead"), F.substr(m["match"], F.length(m["lead"]) + 1).alias("text")))
+    # The pieces are bound to a variable: named inside the inner function, they would be split again
+    # for every candidate.
+    describe = lambda parts: F.transform(
         found,
         lambda c, i: F.struct(
-            c.alias("text"),
-            *(v.alias(n) for n, v in features(c, F.right(F.get(pieces, i), F.lit(BEFORE)), F.left(F.get(pieces, i + 1), F.lit(AFTER))).items()),
+            c["lead"].alias("lead"),
+            c["text"].alias("text"),
+            *(v.alias(n) for n, v in features(c["text"], F.right(F.concat(F.get(parts, i), c["lead"]), F.lit(BEFORE)), F.left(F.get(parts, i + 1), F.lit(AFTER))).items()),
         ),
     )
+    described = F.get(F.transform(F.array(pieces), describe), F.lit(0))
     names = list(features(F.lit(""), F.lit(""), F.lit("")))
-    return pieces, F.transform(described, lambda f: F.struct(f["text"].alias("text"), forest_score(trees, f, names).alias("score")))
+    return pieces, F.transform(described, lambda f: F.struct(f["lead"].alias("lead"), f["text"].alias("text"), forest_score(trees, f, names).alias("score")))
 
 
 def find_secrets(docs: DataFrame, trees: str) -> DataFrame:
@@ -163,7 +237,7 @@ def redact_secrets(docs: DataFrame, trees: str) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``REDACTED``. All rows stay; ``n_chars``,
     if there is such a column, follows the text; other columns pass unchanged."""
     pieces, judged = _judged(F.col("text"), trees)
-    shown = F.transform(judged, lambda f: F.when(f["score"] >= THRESHOLD, REDACTED).otherwise(f["text"]))
+    shown = F.transform(judged, lambda f: F.concat(f["lead"], F.when(f["score"] >= THRESHOLD, REDACTED).otherwise(f["text"])))
     clean = F.array_join(F.flatten(F.zip_with(pieces, shown, lambda p, s: F.array(p, F.coalesce(s, F.lit(""))))), "")
     out = docs.withColumn("text", F.when(F.col("text").rlike(CANDIDATE), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
