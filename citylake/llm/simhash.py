@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.llm.arrow import map_slices
-from citylake.llm.components import connected_components
+from citylake.llm.components import SALTS, connected_components
 from citylake.llm.storage import stored
 
 BLOCKS = 3
@@ -208,6 +208,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return placed.groupBy("shard", "tile").applyInArrow(link, "a bigint, b bigint")
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """``fp, group`` for every distinct ``fp`` of ``prints``: the smallest fingerprint that it is
+    linked with, directly or through others."""
+    distinct = stored(prints.select("fp").distinct().withColumn("node", F.col("fp")), "distinct")
+    groups = connected_components(near_links(distinct, max_bits))
+    return stored(distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "fp").alias("group")), "groups")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -217,22 +225,36 @@ def near_duplicate_groups(
     ``component_id``, the smallest ``doc_id`` of its group. Two fingerprints are linked if
     they differ in at most ``max_bits`` bits.
 
-    Null, empty and blank texts have fingerprint zero and are linked like any other. Rows
-    with a null id get the group of their fingerprint's links, null if nobody in it has an id.
+    Null, empty and blank texts have fingerprint zero and are linked like any other, and so are
+    rows with a null id. ``component_id`` is null if nobody in the group has an id.
     An empty table gives no rows; other columns are ignored.
     """
     prints = stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")).where("node is not null"), "distinct")
-    groups = connected_components(near_links(distinct, max_bits))
-    named = distinct.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    members = stored(fingerprint_groups(prints, max_bits).join(first, "fp"), "members")
+    # The salt spreads the fingerprints of a large group over several tasks.
+    smallest = members.groupBy("group").agg(F.min("first").alias("component_id"))
+    smallest = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    named = members.withColumn("salt", F.pmod(F.hash("fp"), F.lit(SALTS))).join(smallest, ["group", "salt"]).select("fp", "component_id")
     return prints.join(named, "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the row with the smallest ``doc_id``
-    stays, all columns unchanged. Rows that repeat that id stay together."""
-    groups = near_duplicate_groups(docs, shingle, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` without near-duplicates: of each group one row stays, all columns unchanged. It is
+    one with the smallest ``doc_id``; a row without an id stays only if no other row has one."""
+    # Ids may be null or repeat, so rows are told apart by a stored key.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "keyed-rows")
+    prints = stored(
+        map_slices(
+            rows.select("row", "doc.doc_id", "doc.text"),
+            lambda keys, ids, texts: (keys, ids, [fingerprint(t, shingle) for t in texts]),
+            "row bigint, doc_id bigint, fp bigint",
+        ),
+        "fingerprints",
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = prints.groupBy("fp").agg(F.min(order).alias("first"))
+    chosen = first.join(fingerprint_groups(prints, max_bits), "fp").groupBy("group").agg(F.min("first").alias("first"))
+    return rows.join(chosen.select("first.row"), "row", "left_semi").select("doc.*")
