@@ -1,9 +1,8 @@
 """Text statistics of documents, and removal of lines that a host repeats everywhere.
 
-A line is boilerplate of its host if it stands in many of the host's documents, between ever
-different neighbours. The second condition spares the prose of copied documents: however
-often a text is copied, its lines keep their neighbours. Near-duplicates are for another
-operator to judge.
+A line is boilerplate of its host if it stands in many of the host's documents. Near-duplicates
+count as one document, which spares the prose of copied texts: whether copies stay is for
+another operator to judge.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.llm.arrow import map_slices
+from citylake.llm.simhash import fingerprint, fingerprint_groups
 from citylake.llm.storage import stored
 from citylake.session import broadcast_if_bounded
 
@@ -29,8 +29,8 @@ MAX_REPEATED_PERCENT = 30
 # A line is common if more documents of its host than these hold it: a number, and a share.
 LINE_DOCUMENTS = 10
 LINE_SHARE = 0.005
-# Distinct pairs of neighbours that a boilerplate line has for each document with it.
-LINE_CONTEXTS = 0.5
+# Near-duplicates: words in a shingle, and bits in which linked fingerprints differ at most.
+SHINGLE, MAX_BITS = 4, 4
 # A document is depleted if less than this share of its words remains.
 LEAST_LEFT = 0.25
 
@@ -74,8 +74,7 @@ def describe_text(text: str | None) -> tuple:
 
     Returns ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and four lists with
     an entry per line: its position, a hash of its normalised form (lower case, single spaces,
-    digits alike), a hash of the two neighbouring lines, and its number of words. A line that
-    the text repeats has an entry each time; its neighbours' hash is null but for the first.
+    digits alike), whether the text has it for the first time, and its number of words.
     """
     text = text or ""
     words = text.encode("utf-8", "replace").split()
@@ -84,13 +83,7 @@ def describe_text(text: str | None) -> tuple:
     dup_lines = len(rows) - len({line for _, line in rows})
     hashes = [_hash(_DIGITS.sub("0", " ".join(line.lower().split()))) for _, line in rows]
     seen: set[int] = set()
-    around = []
-    for i, h in enumerate(hashes):
-        if h in seen:
-            around.append(None)
-            continue
-        seen.add(h)
-        around.append(hash((hashes[i - 1] if i else 0, hashes[i + 1] if i + 1 < len(hashes) else 0)))
+    new = [not (h in seen or seen.add(h)) for h in hashes]
     sizes = [len(line.encode("utf-8", "replace").split()) for _, line in rows]
     return (
         len(words),
@@ -100,7 +93,7 @@ def describe_text(text: str | None) -> tuple:
         repeated_words(words),
         [i for i, _ in rows],
         hashes,
-        around,
+        new,
         sizes,
     )
 
@@ -118,28 +111,28 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     rows = map_slices(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.col(host).cast("string"), F.lit("")), "text"),
-        lambda ids, keys, hosts, texts: (ids, keys, hosts, *map(list, zip(*map(describe_text, texts)))),
-        "doc_id bigint, text_key bigint, host string, n_words bigint, word_chars bigint, n_symbols bigint, "
-        "n_dup_lines bigint, n_repeat_words bigint, at array<int>, line array<bigint>, around array<bigint>, size array<int>",
+        lambda ids, keys, hosts, texts: (
+            ids, keys, hosts, [fingerprint(t, SHINGLE) for t in texts], *map(list, zip(*map(describe_text, texts)))
+        ),
+        "doc_id bigint, text_key bigint, host string, fp bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
+        "n_dup_lines bigint, n_repeat_words bigint, at array<int>, line array<bigint>, new array<boolean>, size array<int>",
     )
     base = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-statistics")
 
-    lines = base.select("row", "host", F.explode(F.arrays_zip("at", "line", "around", "size")).alias("l")).select("row", "host", "l.*")
-    first = lines.where("around is not null")
+    lines = base.select("row", "host", "fp", F.explode(F.arrays_zip("at", "line", "new", "size")).alias("l")).select("row", "host", "fp", "l.*")
+    first = lines.where("new")
     often = first.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
     hosts = base.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     common = stored(
-        often.join(hosts, "host").where(F.col("documents") > LINE_SHARE * F.col("host_documents")).select("host", "line", "documents"),
+        often.join(hosts, "host").where(F.col("documents") > LINE_SHARE * F.col("host_documents")).select("host", "line", "host_documents"),
         "common-lines",
     )
-    contexts = (
-        first.join(broadcast_if_bounded(common), ["host", "line"])
-        .groupBy("host", "line", "documents", "around")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("host", "line", "documents")
-        .agg(F.count(F.lit(1)).alias("contexts"))
-    )
-    boilerplate = stored(contexts.where(F.col("contexts") >= LINE_CONTEXTS * F.col("documents")).select("host", "line"), "boilerplate")
+    # Copies are merged before the join, so that a text copied very often does not fill one task.
+    places = first.join(broadcast_if_bounded(common), ["host", "line"]).select("host", "line", "host_documents", "fp").distinct()
+    groups = places.join(fingerprint_groups(base, MAX_BITS), "fp").select("host", "line", "host_documents", "group").distinct()
+    spread = groups.groupBy("host", "line", "host_documents").agg(F.count(F.lit(1)).alias("documents"))
+    enough = (F.col("documents") > LINE_DOCUMENTS) & (F.col("documents") > LINE_SHARE * F.col("host_documents"))
+    boilerplate = stored(spread.where(enough).select("host", "line"), "boilerplate")
     removed = (
         lines.join(broadcast_if_bounded(boilerplate), ["host", "line"])
         .groupBy("row")
@@ -148,7 +141,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        base.drop("at", "line", "around", "size", "host")
+        base.drop("at", "line", "new", "size", "host", "fp")
         .join(removed, "row", "left")
         .select(
             "doc_id",
