@@ -26,9 +26,8 @@ MIN_WORDS = 20
 # Highest share of a text's words, in percent, that may lie in repeated windows.
 MAX_REPEATED_PERCENT = 30
 
-# A line is common if more documents of its host than these hold it: a number, and a share.
+# A line is boilerplate if more documents of its host than these hold it, however large the host.
 LINE_DOCUMENTS = 10
-LINE_SHARE = 0.005
 # Near-duplicates: words in a shingle, and bits in which linked fingerprints differ at most.
 SHINGLE, MAX_BITS = 4, 4
 # A document is depleted if less than this share of its words remains.
@@ -122,17 +121,12 @@ def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     lines = base.select("row", "host", "fp", F.explode(F.arrays_zip("at", "line", "new", "size")).alias("l")).select("row", "host", "fp", "l.*")
     first = lines.where("new")
     often = first.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
-    hosts = base.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    common = stored(
-        often.join(hosts, "host").where(F.col("documents") > LINE_SHARE * F.col("host_documents")).select("host", "line", "host_documents"),
-        "common-lines",
-    )
+    common = stored(often.select("host", "line"), "common-lines")
     # Copies are merged before the join, so that a text copied very often does not fill one task.
-    places = first.join(broadcast_if_bounded(common), ["host", "line"]).select("host", "line", "host_documents", "fp").distinct()
-    groups = places.join(fingerprint_groups(base, MAX_BITS), "fp").select("host", "line", "host_documents", "group").distinct()
-    spread = groups.groupBy("host", "line", "host_documents").agg(F.count(F.lit(1)).alias("documents"))
-    enough = (F.col("documents") > LINE_DOCUMENTS) & (F.col("documents") > LINE_SHARE * F.col("host_documents"))
-    boilerplate = stored(spread.where(enough).select("host", "line"), "boilerplate")
+    places = first.join(broadcast_if_bounded(common), ["host", "line"]).select("host", "line", "fp").distinct()
+    groups = places.join(fingerprint_groups(base, MAX_BITS), "fp").select("host", "line", "group").distinct()
+    spread = groups.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    boilerplate = stored(spread.where(F.col("documents") > LINE_DOCUMENTS).select("host", "line"), "boilerplate")
     removed = (
         lines.join(broadcast_if_bounded(boilerplate), ["host", "line"])
         .groupBy("row")
