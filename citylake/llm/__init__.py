@@ -14,6 +14,9 @@ the tables of a corpus folder (``documents``, ``labels``, ``pages``, ``conversat
 * ``warc``            - web archives with revisit records, and their capture index
 * ``chat``            - speaker roles of transcripts and canonical rendering
 * ``topk``            - exact inner-product search over quantised vectors
+* ``alignment``       - how the tokens of two tokenizers line up, and how usual each match is
+* ``jaccard``         - groups of documents that share nearly all their word n-grams
+* ``trie``            - common starts of conversations as a prefix trie with subtree totals
 
 ``subword``, ``components``, ``storage`` and ``arrow`` are shared building blocks.
 """

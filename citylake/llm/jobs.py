@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import bpe, chat, language, packing, quality, secrets, simhash, topk, toxicity, warc
+from citylake.llm import alignment, bpe, chat, jaccard, language, packing, quality, secrets, simhash, topk, toxicity, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,14 @@ def formatted_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return topk.top_k(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = _table(spark, source_dir, "documents")
+    return alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 90 percent of their distinct 3-word shingles."""
+    return jaccard.similar_documents(_table(spark, source_dir, "documents"), n=3, percent=90)
