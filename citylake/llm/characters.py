@@ -13,10 +13,11 @@ WHITE = LATIN_WHITE + "\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000
 
 @cache
 def category(first: str, end: int) -> str:
-    """The code points below ``end`` whose Unicode category starts with ``first``, as ranges."""
+    """The code points below ``end`` whose Unicode category starts with ``first``, as ranges. ``Cn`` are
+    those that Python's tables don't know yet."""
     ranges: list[list[int]] = []
     for point in range(end):
-        if unicodedata.category(chr(point))[0] == first:
+        if unicodedata.category(chr(point)).startswith(first):
             if ranges and ranges[-1][1] == point - 1:
                 ranges[-1][1] = point
             else:
@@ -35,7 +36,7 @@ def _patterns(latin: bool) -> tuple[re.Pattern, re.Pattern]:
     )
 
 
-def _is_latin(text: str) -> bool:
+def is_latin(text: str) -> bool:
     """Latin-1 texts need small character classes only, which match several times faster."""
     if text.isascii():
         return True
@@ -48,9 +49,9 @@ def _is_latin(text: str) -> bool:
 
 def spaced_words(text: str) -> list[str]:
     """Words with the space before them, as byte-level tokenizers split text before merging."""
-    return _patterns(_is_latin(text))[0].findall(text)
+    return _patterns(is_latin(text))[0].findall(text)
 
 
 def bare_words(text: str) -> list[str]:
     """Words without white space, as tokenizers that drop it split text; digits stand alone."""
-    return _patterns(_is_latin(text))[1].findall(text)
+    return _patterns(is_latin(text))[1].findall(text)

@@ -33,6 +33,9 @@ SPEAKERS = {
     "assistant": "assistant ai bot chatbot gpt model agent answer a",
     "tool": "tool function observation ipython",
 }
+USER, ASSISTANT = ROLES.index("user"), ROLES.index("assistant")
+# Names that hardly occur before a colon unless somebody speaks.
+CERTAIN = {"user", "human", "prompter", "assistant", "ai", "bot", "chatbot", "gpt"}
 _ROLE_OF = {name: ROLES.index(role) for role, names in SPEAKERS.items() for name in names.split()}
 _NAMES = "|".join(sorted(_ROLE_OF, key=len, reverse=True))
 # "User: ...", "### Assistant: ...", "[bot] ...", "<|user|> ...", "**Human**: ..."
@@ -47,10 +50,14 @@ MARKER_ERROR = 0.01
 OUTPUT = "conv_id bigint, turn bigint, part int, role string, marked boolean, content string, rendered string"
 
 
-def marked_role(line: str) -> tuple[int | None, str]:
-    """Role that a marker at the start of the line names, and the line without the marker."""
+def marked_role(line: str) -> tuple[int | None, str, bool]:
+    """Role that a marker at the start of the line names, the marker, and whether it is certain: a
+    word like "Model:" may as well belong to the text."""
     hit = _MARKER.match(line)
-    return (None, line) if hit is None else (_ROLE_OF[next(filter(None, hit.groups())).lower()], line[hit.end() :])
+    if hit is None:
+        return None, "", False
+    name = next(filter(None, hit.groups())).lower()
+    return _ROLE_OF[name], hit[0], hit[5] is None or name in CERTAIN
 
 
 def line_kind(line: str) -> int:
@@ -63,17 +70,32 @@ def line_kind(line: str) -> int:
 KINDS = 16
 
 
-def split_turns(speaker: str | None, text: str | None) -> list[tuple[int | None, list[str]]]:
-    """``(marked role, lines)`` of each turn in one row. A line with a marker starts a turn; the
-    row's own speaker marks what comes before."""
-    turns: list[tuple[int | None, list[str]]] = [(_ROLE_OF.get((speaker or "").strip().lower()), [])]
-    for line in _END.sub("", text or "").split("\n"):
-        role, rest = marked_role(line)
-        if role is None:
-            turns[-1][1].append(line)
-        else:
-            turns.append((role, [rest]))
-    return turns if len(turns) == 1 or any(map(str.strip, turns[0][1])) else turns[1:]
+def split_turns(speaker: str | None, text: str | None) -> list[tuple[int | None, str, list[str]]]:
+    """``(marked role, marker, lines)`` of each turn in one row; the lines lack the marker.
+
+    A text is split only if it is clearly a dialogue: it starts with a marker, and both a user and an
+    assistant speak, three times at least if the row has a speaker of its own. System and tool markers that
+    may be ordinary words only count at its start. Any other text is one turn, whose speaker is the
+    row's, or else the one that a certain marker at its start names.
+    """
+    given = _ROLE_OF.get((speaker or "").strip().lower())
+    lines = _END.sub("", text or "").split("\n")
+    first = next((i for i, line in enumerate(lines) if line.strip()), 0)
+    marks = [marked_role(line) for line in lines]
+    marks = [m if i == first or m[2] or m[0] in (USER, ASSISTANT) else (None, "", False) for i, m in enumerate(marks)]
+    roles = [role for role, *_ in marks if role is not None]
+    role, marker, certain = marks[first]
+    if role is not None and {USER, ASSISTANT} <= {*roles} and len(roles) > 2 * (given is not None):
+        turns: list[tuple[int | None, str, list[str]]] = []
+        for line, (role, marker, _) in zip(lines[first:], marks[first:]):
+            if role is None:
+                turns[-1][2].append(line)
+            else:
+                turns.append((role, marker, [line[len(marker) :]]))
+        return turns
+    if certain and given in (None, role):
+        return [(role, marker, [lines[first][len(marker) :], *lines[first + 1 :]])]
+    return [(given, "", lines)]
 
 
 class RoleModel:
@@ -117,7 +139,7 @@ class RoleModel:
 
 
 def _conversations(table: pa.Table) -> Iterator[tuple]:
-    """``(conv_id, [(turn, part, marked role, lines)])`` of a part's rows, in order."""
+    """``(conv_id, [(turn, part, marker, marked role, lines)])`` of a part's rows, in order."""
     rows = table.select(["conv_id", "turn", "tie", "speaker", "text"]).to_pylist()
     rows.sort(key=lambda r: (r["conv_id"] is not None, r["conv_id"] or 0, r["turn"] is not None, r["turn"] or 0, r["tie"]))
     at = 0
@@ -125,7 +147,7 @@ def _conversations(table: pa.Table) -> Iterator[tuple]:
         conv, turns = rows[at]["conv_id"], []
         while at < len(rows) and rows[at]["conv_id"] == conv:
             r = rows[at]
-            turns += [(r["turn"], i, role, lines) for i, (role, lines) in enumerate(split_turns(r["speaker"], r["text"]))]
+            turns += [(r["turn"], i, marker, role, lines) for i, (role, marker, lines) in enumerate(split_turns(r["speaker"], r["text"]))]
             at += 1
         yield conv, turns
 
@@ -143,6 +165,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     a transcript of its own), ``role``, ``marked`` (whether a marker named a speaker),
     ``content`` and ``rendered``. Joined in order, a conversation's rendered turns are its text.
 
+    A text is split into turns only if it is clearly a dialogue (see :func:`split_turns`), and only
+    markers that name the speaker are left out of the content.
+
     Null and empty texts are turns without content. Rows without a turn number come first, rows
     without a conversation id form one conversation; equal turn numbers are ordered by a hash
     of their content, and repeated rows all stay. An empty table gives no rows.
@@ -157,7 +182,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         seen: Counter = Counter()
         for _, found in _conversations(table):
             last = len(ROLES)
-            for _, _, role, lines in found:
+            for *_, role, lines in found:
                 if role is not None:
                     if last is not None:
                         seen["follows", last, role] += 1
@@ -207,8 +232,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         for conv, found in _conversations(table):
             before, last = borders.get((part, conv), (-1, None))
             path = model.decode([model.evidence(r, lines) for *_, r, lines in found], before, last)
-            for role, (turn, i, marked, lines) in zip(path, found):
-                content = "\n".join(lines).strip()
+            for role, (turn, i, marker, marked, lines) in zip(path, found):
+                # A marker that names somebody else than the speaker belongs to the text.
+                content = ((marker if role != marked else "") + "\n".join(lines)).strip()
                 out.append((conv, turn, i, ROLES[role], marked is not None, content, render(ROLES[role], content)))
         types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.string(), pa.string()]
         names = [f.split(" ")[0] for f in OUTPUT.split(", ")]

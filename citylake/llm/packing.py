@@ -34,6 +34,7 @@ class _Cutter:
     tokenizer_path: str
     capacity: int
     end_id: int
+    with_ids: bool = False
 
     def start(self):
         encoder, step = word_encoder(self.tokenizer_path), 4 * self.capacity
@@ -41,7 +42,7 @@ class _Cutter:
 
         def cut(ids, texts):
             rows = [
-                (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part))
+                (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part), *([np.frombuffer(part, "<u4")] if self.with_ids else []))
                 for doc, tokens in zip(ids, encoder.encode_all(texts))
                 for whole in (tokens + end,)
                 for at in range(0, len(whole), step)
@@ -52,14 +53,14 @@ class _Cutter:
         return cut
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT, with_ids: bool = False) -> DataFrame:
     """Tokenise every row of ``docs`` and end it with ``end_id``; cut what is longer than
     ``capacity``. One row per piece: ``doc_id, piece, start, length, ids_crc32``. A null or
-    empty text is the end token alone."""
+    empty text is the end token alone. ``with_ids`` adds the tokens themselves as ``ids``."""
     return map_slices(
         docs.select("doc_id", "text"),
-        _Cutter(tokenizer_path, capacity, end_id),
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint",
+        _Cutter(tokenizer_path, capacity, end_id, with_ids),
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<bigint>" if with_ids else ""),
     )
 
 
@@ -144,15 +145,16 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return plan
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT, with_ids: bool = False) -> DataFrame:
     """Pack all rows of ``docs`` into sequences of at most ``capacity`` tokens.
 
     Returns the rows of :func:`token_pieces` with ``sequence_id`` and ``offset``; the pieces of
-    a sequence lie side by side from 0 on. Repeated rows are packed each time; rows with a null
+    a sequence lie side by side from 0 on. ``with_ids`` adds each piece's tokens as ``ids``; joined by
+    ``offset`` they are the sequence. Repeated rows are packed each time; rows with a null
     id as any other. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
-    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    whole = stored(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = whole.drop("ids")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = sorted(plan_sequences(counts, capacity))
 
@@ -172,19 +174,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
 
     def settle(batches):
         for batch in batches:
-            length, rank = (batch.column(i).to_numpy(zero_copy_only=False) for i in (3, 5))
+            length, rank = (batch[c].to_numpy(zero_copy_only=False) for c in ("length", "rank"))
             at = np.searchsorted(keys, length << 44 | rank, side="right") - 1
             turn = rank - ranks[at]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns[:5],
+                    *(batch[c] for c in names),
                     pa.array(sequences[at] + turn // per[at]),
                     pa.array(offsets[at] + turn % per[at] * length),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
+                [*names, "sequence_id", "offset"],
             )
 
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(
-        settle,
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
-    )
+    columns = ["doc_id bigint", "piece int", "start bigint", "length bigint", "ids_crc32 bigint", *(["row bigint"] if with_ids else [])]
+    names = [c.split(" ")[0] for c in columns]
+    placed = ranked.select(*names, "rank").mapInArrow(settle, ", ".join([*columns, "sequence_id bigint", "offset bigint"]))
+    # The tokens stay out of the ranking and meet their places once, at the end.
+    return placed.join(whole.select("row", "ids"), "row").drop("row") if with_ids else placed

@@ -8,6 +8,7 @@ another operator to judge.
 from __future__ import annotations
 
 import re
+from itertools import compress
 
 import numpy as np
 import xxhash
@@ -34,6 +35,12 @@ SHINGLE, MAX_BITS = 4, 4
 LEAST_LEFT = 0.25
 
 _DIGITS = re.compile(r"\d+")
+# Lines that any document may hold, in lower case: those without letters, and program code.
+_ORDINARY = re.compile(
+    r"""[\W\d_]*$|.*[;{}\\]$|.*\w\([^()]*\)\W*$|\W*(?:import|from \S+ import|include|define|ifn?def|endif|return|else|elif|end|try|except|finally|"""
+    r"""pass|break|continue|using|package|namespace|begin|done|then|fi|do)\b[^.!?]{0,40}$|(?:#\w|//|/\*|\*/|@\w|</?\w)""",
+    re.S,
+)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -72,15 +79,19 @@ def describe_text(text: str | None) -> tuple:
     """Counts over one text, and its lines that hold a word.
 
     Returns ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` and four lists with
-    an entry per line: its position, a hash of its normalised form (lower case, single spaces,
-    digits alike), whether the text has it for the first time, and its number of words.
+    an entry per line that may be boilerplate: its position, a hash of its normalised form (lower
+    case, single spaces, digits alike), whether the text has it for the first time, and its number
+    of words. Lines without letters and lines of program code are never boilerplate.
     """
     text = text or ""
     words = text.encode("utf-8", "replace").split()
     word_chars = len(text) - sum(map(text.count, SPACE))
     rows = [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(SPACE)]
     dup_lines = len(rows) - len({line for _, line in rows})
-    hashes = [_hash(_DIGITS.sub("0", " ".join(line.lower().split()))) for _, line in rows]
+    plain = [" ".join(line.lower().split()) for _, line in rows]
+    own = [not _ORDINARY.match(line) for line in plain]
+    rows, plain = (list(compress(part, own)) for part in (rows, plain))
+    hashes = [_hash(_DIGITS.sub("0", line)) for line in plain]
     seen: set[int] = set()
     new = [not (h in seen or seen.add(h)) for h in hashes]
     sizes = [len(line.encode("utf-8", "replace").split()) for _, line in rows]
@@ -162,14 +173,15 @@ def keep_good_text(docs: DataFrame, host: str = "source") -> DataFrame:
     good = quality_verdicts(docs, host).where("kept").select(
         F.col("doc_id").alias("good_id"), F.col("text_key").alias("good_text"), "removed"
     ).distinct()
-    joined = docs.join(good, docs["doc_id"].eqNullSafe(F.col("good_id")) & (F.xxhash64(docs["text"]) == F.col("good_text")))
+    # The document stays one column until the end, so that its columns can have any names.
+    joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).join(
+        good, F.col("doc.doc_id").eqNullSafe(F.col("good_id")) & (F.xxhash64("doc.text") == F.col("good_text"))
+    )
     shorter = F.array_join(
-        F.filter(F.split(docs["text"], "\n", -1), lambda line, i: ~F.array_contains(F.col("removed"), i)), "\n"
+        F.filter(F.split("doc.text", "\n", -1), lambda line, i: ~F.array_contains(F.col("removed"), i)), "\n"
     )
-    text = F.when(F.size("removed") > 0, shorter).otherwise(docs["text"])
+    text = F.when(F.size("removed") > 0, shorter).otherwise(F.col("doc.text"))
+    changed = {"text": text, "n_chars": F.char_length(text)}
     return joined.select(
-        *(
-            text.alias(c) if c == "text" else F.char_length(text).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else docs[c]
-            for c in docs.columns
-        )
+        *(changed.get(c, F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns)
     )

@@ -21,17 +21,26 @@ from pyspark.sql import functions as F
 from citylake.llm.storage import stored
 from citylake.llm.warc import base32_of_hex
 
-# A name that ends like a credential's, and what stands between it and the value. The lookahead
-# passes over words without such a sign at little cost.
+# A credential's name is a whole word, or a whole part of a name such as ``dbPassword`` or
+# ``api_key_2``: "Author" and "Monkey" are none. A plain "key" may be anything's.
+NAME = (
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?i:pass(?:word|wd|wort|phrase|code)?|pwd|secret|token|credentials?|auth(?:orization)?"
+    r"|(?:api|access|secret|private|signing|encryption|master|account|auth|client|service)[_-]?key)(?:[0-9]{1,4}|[_-][A-Za-z0-9]{1,12})?(?![A-Za-z0-9])"
+)
+# Such a name, and what stands between it and the value. The lookahead passes over words without
+# such a sign at little cost.
 NAMED = (
     r"""(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_.-]++["']?\s{0,2}[:=])"""
-    r"[A-Za-z0-9+/_.-]{0,64}?"
-    r"(?i:pass(?:word|wd|wort|phrase|code)?|pwd|secret|token|key|credential|auth(?:orization)?)(?:[_-]?[A-Za-z0-9]{1,12})?"
+    rf"[A-Za-z0-9+/_.-]{{0,64}}?{NAME}"
     r"""["']?\s{0,2}(?:=>|:=|[=:])\s{0,2}(?i:(?:bearer|basic)\s)?"""
 )
 LOGIN = r"://[^\s/:@]{0,64}:"
-# A value without quotes ends at a blank, a tag or the next setting; a mark after it is not its own.
-BARE = r"""(?!["'])(?:(?![&;,]\s?\w{1,30}=|</?[A-Za-z])\S){6,}(?<![.,;:)\]}"'])"""
+# A value without quotes ends at a blank, a tag or the next setting. The group gives nothing back, so
+# that values of any length need no stack.
+BARE = r"""(?!["'])(?:(?![&;,]\s?\w{1,30}=|</?[A-Za-z])\S){6,}+"""
+# Marks after such a value are not its own.
+MARKS = """.,;:)]}"'"""
 CANDIDATE = (
     rf"""{NAMED}(?:"[^\s"]{{6,}}|'[^\s']{{6,}}|{BARE})|{LOGIN}[^\s/]+(?=@)"""
     r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -86,7 +95,7 @@ def features(text: Column, before: Column, after: Column) -> dict[str, Column]:
         "in_path": flag(before.rlike(r"(://|www\.|[/\\.@])\S*$")),
         "assigned": flag(before.rlike(r"""[=:]\s{0,2}["']?$""")),
         "quoted": flag(before.rlike("""["']$""") & after.rlike("""^["']""")),
-        "named_secret": flag(before.rlike(r"(?i)(key|token|secret|pass\w*|pwd|auth\w*|bearer|basic|credential\w*)([_-]?[a-z0-9]{1,12})?\W{0,6}$")),
+        "named_secret": flag(before.rlike(rf"(?:{NAME}|\b(?i:key|bearer|basic))\W{{0,6}}$")),
         "named_other": flag(before.rlike(r"(?i)\b(sha\d*|md5|commit|revision|uuid|guid|id|checksum|digest|hash|build|version|order|phone|card|isbn)\W{0,4}$")),
     }
 
@@ -138,6 +147,7 @@ def labelled_findings(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         (0, named, F.concat(pick("r", "${", "os.environ[", "get_", "<", "{{", "config."), word(1), pick("c", "}", "]", "()", ">", "}}", "(x)")), " "),
         (0, named, pick("h", "******", "********", "xxxxxxxx", "......", "$PASSWORD", "$DB_SECRET"), " "),
         (0, "the ", spoken(7, 14), " "),
+        (0, pick("p", "Author: ", "Keywords: ", "Turkey: ", "Monkey: ", "Passengers: ", "Key: "), F.initcap(spoken(7, 10)), pick("q", " ", ",", "\n")),
         (0, "", F.initcap(spoken(7, 14)), " "),
         (0, "!! ", F.upper(spoken(7, 14)), "!!"),
         (0, "call ", camel, "("),
@@ -194,10 +204,14 @@ def forest_score(trees: str, found: Column, names: list[str]) -> Column:
 
 def _judged(text: Column, trees: str) -> tuple[Column, Column]:
     """Pieces of ``text`` between its candidates, and the candidates: ``lead`` (the name before
-    the value, if it belongs to the match), ``text`` (the value) and ``score``."""
+    the value, if it belongs to the match), ``text`` (the value), ``tail`` (marks after it) and
+    ``score``."""
     pieces = F.split(text, CANDIDATE, -1)
     found = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda m: F.struct(F.regexp_extract(m, LEAD, 0).alias("lead"), m.alias("match")))
-    found = F.transform(found, lambda m: F.struct(m["lead"].alias("lead"), F.substr(m["match"], F.length(m["lead"]) + 1).alias("text")))
+    found = F.transform(found, lambda m: F.struct(m["lead"].alias("lead"), F.substr(m["match"], F.length(m["lead"]) + 1).alias("all")))
+    bare = lambda m: (m["lead"] != "") & ~m["lead"].rlike("""["']$""")
+    found = F.transform(found, lambda m: F.struct(m["lead"].alias("lead"), m["all"].alias("all"), F.when(bare(m), F.rtrim(m["all"], F.lit(MARKS))).otherwise(m["all"]).alias("text")))
+    found = F.transform(found, lambda m: F.struct(m["lead"].alias("lead"), m["text"].alias("text"), F.substr(m["all"], F.length(m["text"]) + 1).alias("tail")))
     # The pieces are bound to a variable: named inside the inner function, they would be split again
     # for every candidate.
     describe = lambda parts: F.transform(
@@ -205,12 +219,14 @@ def _judged(text: Column, trees: str) -> tuple[Column, Column]:
         lambda c, i: F.struct(
             c["lead"].alias("lead"),
             c["text"].alias("text"),
-            *(v.alias(n) for n, v in features(c["text"], F.right(F.concat(F.get(parts, i), c["lead"]), F.lit(BEFORE)), F.left(F.get(parts, i + 1), F.lit(AFTER))).items()),
+            c["tail"].alias("tail"),
+            *(v.alias(n) for n, v in features(c["text"], F.right(F.concat(F.get(parts, i), c["lead"]), F.lit(BEFORE)), F.left(F.concat(c["tail"], F.get(parts, i + 1)), F.lit(AFTER))).items()),
         ),
     )
     described = F.get(F.transform(F.array(pieces), describe), F.lit(0))
     names = list(features(F.lit(""), F.lit(""), F.lit("")))
-    return pieces, F.transform(described, lambda f: F.struct(f["lead"].alias("lead"), f["text"].alias("text"), forest_score(trees, f, names).alias("score")))
+    score = lambda f: F.when(F.length(f["text"]) < 6, 0.0).otherwise(forest_score(trees, f, names))
+    return pieces, F.transform(described, lambda f: F.struct(f["lead"].alias("lead"), f["text"].alias("text"), f["tail"].alias("tail"), score(f).alias("score")))
 
 
 def find_secrets(docs: DataFrame, trees: str) -> DataFrame:
@@ -237,7 +253,7 @@ def redact_secrets(docs: DataFrame, trees: str) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``REDACTED``. All rows stay; ``n_chars``,
     if there is such a column, follows the text; other columns pass unchanged."""
     pieces, judged = _judged(F.col("text"), trees)
-    shown = F.transform(judged, lambda f: F.concat(f["lead"], F.when(f["score"] >= THRESHOLD, REDACTED).otherwise(f["text"])))
+    shown = F.transform(judged, lambda f: F.concat(f["lead"], F.when(f["score"] >= THRESHOLD, REDACTED).otherwise(f["text"]), f["tail"]))
     clean = F.array_join(F.flatten(F.zip_with(pieces, shown, lambda p, s: F.array(p, F.coalesce(s, F.lit(""))))), "")
     out = docs.withColumn("text", F.when(F.col("text").rlike(CANDIDATE), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

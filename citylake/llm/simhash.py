@@ -189,14 +189,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         for r in placed.where("resident").groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE_ROWS).collect()
     ]
     if large:
-        # Residents of a large shard live in one tile and visit the tiles after it.
+        # Every two tiles of a large shard meet in a task, which holds no more than these.
         tiles = placed.sparkSession.createDataFrame(large, "shard int, tiles int")
         placed = placed.join(F.broadcast(tiles), "shard", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-        placed = placed.withColumn("own", F.when(F.col("resident"), F.pmod(F.xxhash64("fp"), "tiles")).otherwise(0).cast("int"))
-        placed = placed.withColumn("tile", F.explode(F.sequence("own", F.col("tiles") - 1)))
-        placed = placed.withColumn("resident", F.col("resident") & (F.col("tile") == F.col("own")))
+        placed = placed.withColumn("own", F.pmod(F.xxhash64("fp"), "tiles").cast("int"))
+        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        placed = placed.withColumn("tile", F.least("own", "other")).withColumn("next", F.greatest("own", "other"))
     else:
-        placed = placed.withColumn("tile", F.lit(0))
+        placed = placed.withColumn("tile", F.lit(0)).withColumn("next", F.lit(0))
 
     def link(table: pa.Table) -> pa.Table:
         fps = table["fp"].to_numpy().view(np.uint64)
@@ -205,7 +205,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         joined = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": node[joined], "b": node[label[joined]]})
 
-    return placed.groupBy("shard", "tile").applyInArrow(link, "a bigint, b bigint")
+    return placed.groupBy("shard", "tile", "next").applyInArrow(link, "a bigint, b bigint")
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:

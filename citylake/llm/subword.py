@@ -156,7 +156,11 @@ def sample_per_label(rows: DataFrame, bounds: dict | int) -> DataFrame:
     chosen = F.lit(False)
     for label, n in counts.items():
         bound = bounds if isinstance(bounds, int) else bounds[label]
-        chosen = chosen | ((F.col("label") == F.lit(label)) & (part < int(1e6 * bound / n) + 1))
+        mine = (F.col("label") == F.lit(label)) & (part < int(1e6 * bound / n) + 1)
+        if 1e6 * bound < n:
+            # Less than one in a million: a second hash thins them out.
+            mine = mine & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(1e12 * bound / n) + 1)
+        chosen = chosen | mine
     return rows.where(chosen)
 
 

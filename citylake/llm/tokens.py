@@ -5,12 +5,13 @@ Texts repeat their words, so each word is encoded once per worker process and th
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
 import numpy as np
 
-from citylake.llm.characters import bare_words
+from citylake.llm.characters import bare_words, category, is_latin
 
 # Distinct words remembered per process.
 CACHE_WORDS = 600_000
@@ -18,6 +19,11 @@ CACHE_WORDS = 600_000
 CACHE_CHARS = 64
 
 
+@cache
+def _unknown() -> re.Pattern:
+    return re.compile(f"[{category('Cn', 0x110000)}]")
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
@@ -36,10 +42,11 @@ class WordEncoder:
     @staticmethod
     def _plain(text: str) -> str | None:
         """The text in lower case, if the tokenizer's own normalisation does nothing else to it
-        and it names no special token."""
+        and it names no special token. Characters that Python doesn't know yet are left to the
+        tokenizer, whose tables may be newer."""
         low = text.lower()
         usual = text.isascii() or (
-            "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", low)
+            (is_latin(text) or not _unknown().search(text)) and "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", low)
         )
         return low if usual and "<|" not in text else None
 

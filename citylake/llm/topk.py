@@ -101,7 +101,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
 
     Returns ``query_id, rank`` (from 1)``, vec_id, score``; ties go to the smaller id, and fewer
     rows come if there are fewer others. Components count as ``floor(scale * x)``. Vectors of
-    different lengths never match. Rows that repeat a query's id are no result for it. Scores
+    different lengths never match; two without components score 0. Rows that repeat a query's id are no result for it. Scores
     beyond a 64-bit integer stop at its ends.
 
     Every block of queries meets every shard of the index in a task of its own.
@@ -119,7 +119,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
             for i in range(batch.num_rows):
                 dim, *parts = (c[i].as_py() for c in batch.columns)
                 ids, query_ids = (np.frombuffer(parts[n], np.int64) for n in (0, 2))
-                index_rows, query_rows = (np.frombuffer(parts[n], np.float64).reshape(-1, dim) for n in (1, 3))
+                index_rows, query_rows = (np.frombuffer(parts[n + 1], np.float64).reshape(len(rows), dim) for n, rows in ((0, ids), (2, query_ids)))
                 out: list[list] = [[], [], []]
                 for q, found, scores in best_in_shard(query_ids, query_rows, ids, index_rows, k):
                     out[0] += [query_ids[q]] * len(found)
