@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.plans import air, climate, demographics, flows, forecast, quality, tables, travel, visitors
+from citylake.plans import air, climate, demographics, drift, flows, forecast, ports, quality, tables, travel, visitors
 from citylake.plans.lake import (
     build_lake as _build_lake,
     build_lake_from_files as _build_lake_from_files,
@@ -28,6 +28,7 @@ from citylake.plans.lake import (
 )
 from citylake.session import shared_dir
 from citylake.sources.deliveries import delivered_table
+from citylake.sources.lake import read_table, write_table
 from citylake.sources.raw import (
     AIR_QUALITY,
     AIRLINES,
@@ -473,3 +474,41 @@ def predict_city_no2(spark: SparkSession, source_dir: str) -> DataFrame:
     errors = forecast.prediction_errors(predictions).first()
     log.info("root mean squared error of the NO2 index: %s from the air alone, %s with flows", *errors)
     return predictions
+
+
+# --- comparisons over time and space ------------------------------------------------------
+
+
+def air_quality_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods between lasting changes of each city's NO2 index."""
+    return air.air_quality_breaks(open_lake(spark, source_dir).pollution)
+
+
+def city_day_latest_air(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily traveler flows per city beside the latest air quality of the last seven days."""
+    lake = open_lake(spark, source_dir)
+    return flows.city_day_latest_air(lake.immigration, lake.pollution)
+
+
+def city_warming_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warming per decade of each city, robust against extreme years."""
+    return climate.city_warming_trend(open_lake(spark, source_dir).worldtemp)
+
+
+def temperature_neighbor_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly temperatures of each place beside those of places within 1200 km."""
+    return climate.temperature_neighbor_check(read_raw(spark, source_dir, TEMPERATURE))
+
+
+def match_port_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entry ports with the demographic cities that their labels mean, despite other spellings."""
+    demographic = tables.build_demographic(read_raw(spark, source_dir, DEMOGRAPHICS))
+    return ports.match_port_cities(CodeLists.read(spark, source_dir).ports, demographic)
+
+
+def travel_batch_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each monthly batch departs from all earlier ones. The profiles are stored by batch, so a
+    later batch only adds its own."""
+    root = _work_root(spark, source_dir, "batch-profiles")
+    write_table(drift.batch_profile(read_raw(spark, source_dir, TRAVEL)), root, drift.BATCH)
+    return drift.batch_drift(read_table(spark, root))

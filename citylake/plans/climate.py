@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylake.functions.dates import parse_date_text
+from citylake.functions.numbers import text_to_double
+from citylake.session import broadcast_if_bounded
+
+EARTH_KM = 6371.0
+
 
 def _rows():
     return F.count(F.lit(1))
@@ -86,3 +96,74 @@ def temperature_gap_months(worldtemp: DataFrame) -> DataFrame:
         "observed",
         (months_span - F.col("observed")).alias("missing"),
     )
+
+
+def city_warming_trend(worldtemp: DataFrame) -> DataFrame:
+    """Degrees per decade by which each city's yearly anomaly rises: the median slope over all pairs
+    of years, which single extreme years can't move. A city has a few hundred years at most."""
+
+    def trend(years: pd.DataFrame) -> pd.DataFrame:
+        years = years.sort_values("year")
+        year, value = years["year"].to_numpy(float), years["value"].to_numpy(float)
+        first, second = np.triu_indices(len(year), 1)
+        rise = value[second] - value[first]
+        return pd.DataFrame(
+            {
+                "city": years["city"].iloc[:1],
+                "country": years["country"].iloc[:1],
+                "years": len(year),
+                "first_year": int(year[0]),
+                "last_year": int(year[-1]),
+                "trend_per_decade": 10 * np.median(rise / (year[second] - year[first])) if len(rise) else None,
+                "rising_share": float(np.mean(rise > 1e-6)) if len(rise) else None,
+            }
+        )
+
+    yearly = temperature_anomaly(worldtemp).groupBy("city", "country", F.year("record_date").alias("year")).agg(F.avg("anomaly").alias("value"))
+    schema = "city string, country string, years int, first_year int, last_year int, trend_per_decade double, rising_share double"
+    return yearly.groupBy("city", "country").applyInPandas(trend, schema).where("years > 1")
+
+
+def _radians(text: str, positive: str, negative: str) -> Column:
+    """'32.95N' as an angle; null if the text has another form."""
+    number = F.regexp_extract(text, rf"^([0-9]+(?:\.[0-9]+)?)[{positive}{negative}]$", 1)
+    return F.radians(text_to_double(F.nullif(number, F.lit("")))) * F.when(F.endswith(F.col(text), F.lit(negative)), -1).otherwise(1)
+
+
+def temperature_neighbor_check(temperature: DataFrame, max_km: float = 1200) -> DataFrame:
+    """Each monthly temperature's departure from its place's usual one, beside those of all places
+    within ``max_km``.
+
+    Places are sorted into cubes whose edge is as long as the straight line between two places at the
+    largest distance. So neighbours lie in the same cube or in one that touches it, at the poles and
+    at the date line too.
+    """
+    place = ["city", "latitude", "longitude"]
+    readings = (
+        temperature.select(F.upper("City").alias("city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"), parse_date_text("dt").alias("record_date"), text_to_double("AverageTemperature").alias("value"))
+        .withColumns({"lat": _radians("latitude", "N", "S"), "lon": _radians("longitude", "E", "W")})
+        .dropna()
+        .groupBy(*place, "lat", "lon", "record_date")
+        .agg(F.avg("value").alias("averagetemperature"))
+    )
+    usual = F.avg("averagetemperature").over(Window.partitionBy(*place, F.month("record_date")))
+    readings = readings.withColumn("departure", F.col("averagetemperature") - usual)
+
+    edge = 2 * EARTH_KM * math.sin(max_km / (2 * EARTH_KM)) * 1.000001
+    axes = {"x": F.cos("lat") * F.cos("lon"), "y": F.cos("lat") * F.sin("lon"), "z": F.sin("lat")}
+    places = readings.select(*place, "lat", "lon").distinct().select("*", *(F.floor(EARTH_KM * v / edge).alias(k) for k, v in axes.items()))
+    near = places.select(*(F.col(c).alias(f"near_{c}") for c in (*place, "lat", "lon")), "x", "y", "z")
+    for axis in axes:
+        near = near.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
+    pairs = places.join(near, list(axes)).where("lat <> near_lat or lon <> near_lon")
+    angle = F.pow(F.sin((F.col("near_lat") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("near_lat") * F.pow(F.sin((F.col("near_lon") - F.col("lon")) / 2), 2)
+    pairs = pairs.where(2 * EARTH_KM * F.asin(F.sqrt(F.least(angle, F.lit(1.0)))) <= max_km).select(*place, *(f"near_{c}" for c in place))
+
+    theirs = readings.select(*(F.col(c).alias(f"near_{c}") for c in place), "record_date", F.col("departure").alias("theirs"))
+    around = theirs.join(broadcast_if_bounded(pairs), [f"near_{c}" for c in place]).groupBy(*place, "record_date").agg(
+        F.count(F.lit(1)).alias("neighbors"), F.median("theirs").alias("neighbor_departure")
+    )
+    return readings.join(around, [*place, "record_date"], "left").select(
+        *place, "record_date", "averagetemperature", "departure", F.coalesce("neighbors", F.lit(0)).cast("int").alias("neighbors"),
+        "neighbor_departure", (F.col("departure") - F.col("neighbor_departure")).alias("difference"),
+    )

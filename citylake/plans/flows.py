@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.operators.asof import latest_before
 from citylake.operators.trends import change_from_previous, running_total
-from citylake.plans.air import city_daily_air_quality
+from citylake.plans.air import AQI_COLUMNS, city_daily_air_quality
 from citylake.plans.demographics import city_population
 from citylake.plans.tables import port_dimension
 
@@ -236,3 +237,14 @@ def port_city_match_report(
         F.col("air_city").isNotNull().alias("in_pollution"),
         F.coalesce(F.col("states"), F.lit(0)).cast("bigint").alias("states"),
     )
+
+
+def city_day_latest_air(immigration: DataFrame, pollution: DataFrame, max_days: int = 7) -> DataFrame:
+    """Each city's daily arrivals and departures beside the latest air quality known by that day, if it
+    is at most ``max_days`` days old. Days without readings stay, with null indices."""
+    flows = daily_port_flows(immigration).where("flow_date is not null and i94port_city is not null")
+    flows = flows.groupBy("i94port_city", "flow_date").agg(F.sum("cntarr").alias("cntarr"), F.sum("cntdep").alias("cntdep"))
+    air = city_daily_air_quality(pollution).select(F.col("city").alias("i94port_city"), F.col("date_local").alias("air_date"), *AQI_COLUMNS)
+    return latest_before(flows, air, ["i94port_city"], "flow_date", "air_date", max_days).select(
+        "i94port_city", "flow_date", "cntarr", "cntdep", "air_date", F.datediff("flow_date", "air_date").alias("age_days"), *AQI_COLUMNS
+    )

@@ -681,7 +681,125 @@ FROM (
 ) WHERE d IS NOT NULL GROUP BY ALL"""
 
 # Query name -> reference SQL, for every query whose result can be stated exactly.
+# --- comparisons over time and space ------------------------------------------------------
+
+CITY_DAY_LATEST_AIR_SQL = f"""
+WITH flows AS ({DAILY_PORT_FLOWS_SQL}), daily AS ({CITY_DAILY_AIR_QUALITY_SQL}),
+city_flows AS (
+  SELECT i94port_city, flow_date, CAST(sum(cntarr) AS BIGINT) AS cntarr, CAST(sum(cntdep) AS BIGINT) AS cntdep
+  FROM flows WHERE i94port_city IS NOT NULL AND flow_date IS NOT NULL GROUP BY ALL
+),
+latest AS (
+  SELECT f.*, (
+    SELECT max(date_local) FROM daily d
+    WHERE d.city = f.i94port_city AND date_local <= flow_date AND date_local >= flow_date - 7
+  ) AS air_date
+  FROM city_flows f
+)
+SELECT i94port_city, flow_date, cntarr, cntdep, air_date, CAST(flow_date - air_date AS INTEGER) AS age_days,
+  no2_aqi, o3_aqi, so2_aqi, co_aqi
+FROM latest LEFT JOIN daily ON city = i94port_city AND date_local = air_date"""
+
+CITY_WARMING_TREND_SQL = f"""
+WITH yearly AS (
+  SELECT city, country, year(record_date) AS y, avg(anomaly) AS v FROM ({TEMPERATURE_ANOMALY_SQL}) GROUP BY ALL
+)
+SELECT a.city, a.country, CAST(count(DISTINCT a.y) + 1 AS INTEGER) AS years, CAST(min(a.y) AS INTEGER) AS first_year,
+  CAST(max(b.y) AS INTEGER) AS last_year, 10 * quantile_cont((b.v - a.v) / (b.y - a.y), 0.5) AS trend_per_decade,
+  avg(CASE WHEN b.v - a.v > 1e-6 THEN 1.0 ELSE 0 END) AS rising_share
+FROM yearly a JOIN yearly b ON a.city = b.city AND a.country IS NOT DISTINCT FROM b.country AND a.y < b.y
+GROUP BY a.city, a.country"""
+
+TEMPERATURE_NEIGHBOR_CHECK_SQL = f"""
+WITH raw AS (
+  SELECT upper(City) AS city, Latitude AS latitude, Longitude AS longitude, {_date_text('dt')} AS record_date,
+    TRY_CAST(AverageTemperature AS DOUBLE) AS t,
+    radians(TRY_CAST(regexp_extract(Latitude, '^([0-9.]+)[NS]$', 1) AS DOUBLE)) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+    radians(TRY_CAST(regexp_extract(Longitude, '^([0-9.]+)[EW]$', 1) AS DOUBLE)) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+  FROM city_temperature
+),
+monthly AS (
+  SELECT city, latitude, longitude, lat, lon, record_date, avg(t) AS value FROM raw
+  WHERE t IS NOT NULL AND NOT isnan(t) AND record_date IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, value - avg(value) OVER (PARTITION BY city, latitude, longitude, month(record_date)) AS departure FROM monthly
+),
+places AS (SELECT DISTINCT city, latitude, longitude, lat, lon FROM r),
+pairs AS (
+  SELECT a.city, a.latitude, a.longitude, b.city AS city2, b.latitude AS latitude2, b.longitude AS longitude2
+  FROM places a JOIN places b ON (a.lat, a.lon) <> (b.lat, b.lon)
+    AND 6371 * acos(least(1, sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lon - b.lon))) <= 1200
+),
+around AS (
+  SELECT p.city, p.latitude, p.longitude, r.record_date, count(*) AS n, quantile_cont(r.departure, 0.5) AS m
+  FROM pairs p JOIN r ON r.city = city2 AND r.latitude = latitude2 AND r.longitude = longitude2 GROUP BY ALL
+)
+SELECT r.city, r.latitude, r.longitude, r.record_date, r.value AS averagetemperature, r.departure,
+  CAST(coalesce(n, 0) AS INTEGER) AS neighbors, m AS neighbor_departure, r.departure - m AS difference
+FROM r LEFT JOIN around USING (city, latitude, longitude, record_date)"""
+
+MATCH_PORT_CITIES_SQL = _with(DEMOGRAPHIC_CTE) + """,
+ports AS (SELECT DISTINCT value, trim(i94prtl) AS i94port FROM port_codes),
+named AS (
+  SELECT *, upper(trim(string_split(i94port, ',')[1])) AS name,
+    CASE WHEN contains(i94port, ',') THEN trim(string_split(i94port, ',')[-1]) END AS port_state
+  FROM ports
+),
+cities AS (SELECT DISTINCT city, state_code FROM demo WHERE trim(city) <> ''),
+near AS (
+  SELECT value, i94port, city, state_code, levenshtein(name, upper(trim(city))) AS distance
+  FROM named JOIN cities ON port_state IS NULL OR port_state = state_code
+  WHERE 5 * levenshtein(name, upper(trim(city))) <= length(name)
+),
+best AS (SELECT * FROM near QUALIFY distance = min(distance) OVER (PARTITION BY value, i94port))
+SELECT n.value, n.i94port, city, state_code, CAST(distance AS INTEGER) AS distance
+FROM named n LEFT JOIN best b ON n.value = b.value AND n.i94port IS NOT DISTINCT FROM b.i94port"""
+
+_CODES = "i94cit i94res i94port i94mode i94addr i94visa gender airline".split()
+
+TRAVEL_BATCH_DRIFT_SQL = f"""
+WITH raw AS (
+  SELECT i94yr, i94mon, nullif(i94bir, 'nan'::DOUBLE) AS i94bir, ({_sas_date('depdate')}) - ({_sas_date('arrdate')}) AS stay,
+    {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _CODES)}
+  FROM travel_records
+),
+long AS (
+  {" UNION ALL ".join(f"SELECT i94yr, i94mon, '{c}' AS column_name, nullif({c}, 'nan') AS code, NULL::DOUBLE AS number FROM raw" for c in _CODES)}
+  UNION ALL SELECT i94yr, i94mon, 'i94bir', NULL, i94bir FROM raw
+  UNION ALL SELECT i94yr, i94mon, 'stay', NULL, stay FROM raw
+),
+profile AS (SELECT i94yr, i94mon, column_name, code, number, count(*) AS n FROM long GROUP BY ALL),
+batches AS (SELECT DISTINCT i94yr, i94mon FROM raw),
+sides AS (
+  SELECT b.i94yr, b.i94mon, column_name, code, number,
+    sum(CASE WHEN (p.i94yr, p.i94mon) = (b.i94yr, b.i94mon) THEN n ELSE 0 END) AS now,
+    sum(CASE WHEN (p.i94yr, p.i94mon) < (b.i94yr, b.i94mon) THEN n ELSE 0 END) AS before
+  FROM batches b JOIN profile p ON (p.i94yr, p.i94mon) <= (b.i94yr, b.i94mon) GROUP BY ALL
+),
+known AS (
+  SELECT i94yr, i94mon, column_name,
+    sum(now) OVER up / nullif(sum(now) OVER whole, 0) - sum(before) OVER up / nullif(sum(before) OVER whole, 0) AS gap
+  FROM sides WHERE number IS NOT NULL
+  WINDOW whole AS (PARTITION BY i94yr, i94mon, column_name), up AS (PARTITION BY i94yr, i94mon, column_name ORDER BY number)
+),
+gaps AS (SELECT i94yr, i94mon, column_name, max(abs(gap)) AS gap FROM known GROUP BY ALL),
+shares AS (
+  SELECT *, now / sum(now) OVER w - before / sum(before) OVER w AS moved FROM sides WINDOW w AS (PARTITION BY i94yr, i94mon, column_name)
+)
+SELECT i94yr, i94mon, column_name, CAST(sum(now) AS BIGINT) AS records,
+  sum(CASE WHEN code IS NULL AND number IS NULL THEN now ELSE 0 END) / sum(now) AS null_share,
+  sum(CASE WHEN code IS NULL AND number IS NULL THEN before ELSE 0 END) / sum(before) AS null_share_before,
+  CASE WHEN column_name IN ('i94bir', 'stay') THEN any_value(gap) ELSE sum(abs(moved)) / 2 END AS shift
+FROM shares LEFT JOIN gaps USING (i94yr, i94mon, column_name)
+GROUP BY i94yr, i94mon, column_name HAVING sum(before) > 0"""
+
 REFERENCE_SQL = {
+    "city_day_latest_air": CITY_DAY_LATEST_AIR_SQL,
+    "city_warming_trend": CITY_WARMING_TREND_SQL,
+    "match_port_cities": MATCH_PORT_CITIES_SQL,
+    "temperature_neighbor_check": TEMPERATURE_NEIGHBOR_CHECK_SQL,
+    "travel_batch_drift": TRAVEL_BATCH_DRIFT_SQL,
     "build_immigration_table": BUILD_IMMIGRATION_TABLE_SQL,
     "build_worldtemp_table": BUILD_WORLDTEMP_TABLE_SQL,
     "build_demographic_table": BUILD_DEMOGRAPHIC_TABLE_SQL,

@@ -7,8 +7,13 @@ sources headed text, one record per line.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +47,8 @@ TEXT_COLUMNS = {
     raw.AIRLINES: ["AirlineID", "Name", "Alias", "IATA", "ICAO", "Callsign", "Country", "Active"],
 }
 SEPARATORS = {raw.DEMOGRAPHICS: ";"}
+# Records of a text file that are held at a time.
+BATCH_RECORDS = 10_000
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +58,26 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.element_at(parts, -1).alias("file_name"), F.element_at(parts, -2).alias("source"), "content")
 
 
+def _text_records(n_columns: int, sep: str) -> Callable:
+    """Reads headed text files record by record. A record may end with any line end, and has line
+    breaks of its own inside quotes. Short records are filled with nulls."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for content in batch["content"]:
+                if not content.is_valid:
+                    continue
+                text = io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8", "replace", newline="")
+                records = filter(None, csv.reader(text, delimiter=sep))
+                next(records, None)
+                while some := list(islice(records, BATCH_RECORDS)):
+                    cells = [[r[i] or None if i < len(r) else None for r in some] for i in range(n_columns)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cells], [f"c{i}" for i in range(n_columns)])
+
+    return read
+
+
 def delivered_table(files: DataFrame, name: str) -> DataFrame:
     """Raw table ``name`` from all of its files; empty if there are none.
 
@@ -59,11 +86,9 @@ def delivered_table(files: DataFrame, name: str) -> DataFrame:
     own = files.where(F.col("source") == name)
     if name == raw.TRAVEL:
         return read_sas(own, TRAVEL_SCHEMA)
-    schema = ", ".join(f"`{c}` string" for c in TEXT_COLUMNS[name])
-    options = {"sep": SEPARATORS.get(name, ","), "quote": '"', "escape": '"'}
-    lines = own.select(F.posexplode(F.split(F.decode("content", "UTF-8"), "\n")).alias("at", "line"))
-    cells = F.from_csv("line", schema, options)
-    return lines.where("at > 0 and line != ''").select(cells.alias("r")).select("r.*")
+    columns = TEXT_COLUMNS[name]
+    read = _text_records(len(columns), SEPARATORS.get(name, ","))
+    return own.select("content").mapInArrow(read, ", ".join(f"c{i} string" for i in range(len(columns)))).toDF(*columns)
 
 
 def land_delivery(files: DataFrame, folder: str) -> dict[str, int]:

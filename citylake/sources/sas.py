@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator
+from mmap import mmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,14 @@ SLICE_BYTES = 4 << 20
 SLICE_SCHEMA = "file_name string, first_page int, layout string, pages binary"
 
 
-def file_layout(content: bytes | None) -> dict | None:
+def file_layout(content: bytes | mmap | None) -> dict | None:
     """Where the records of a SAS7BDAT file lie: ``header`` and ``page`` size, ``width`` of a
     record, ``spots`` (page, position in it, records) and ``columns`` (name, position, length,
     is number). None if ``content`` is no such file.
 
     Raises ValueError if fewer records can be found than the header declares, which is so for
     compressed and for cut-off files."""
-    if not content or not content.startswith(MAGIC) or len(content) < 288:
+    if not content or content[: len(MAGIC)] != MAGIC or len(content) < 288:
         return None
     wide, shift = content[32] == ord("3"), 4 * (content[35] == ord("3"))
     order = "<" if content[37] == 1 else ">"
@@ -83,6 +84,16 @@ def file_layout(content: bytes | None) -> dict | None:
     return {"header": header, "page": page, "order": order, "encoding": encoding, "width": width, "spots": spots, "columns": named}
 
 
+def layout_slices(layout: dict, slice_bytes: int) -> Iterator[tuple[int, int, dict]]:
+    """``(first page, pages, layout)`` of slices of about ``slice_bytes``; each one's layout counts
+    pages from its own start."""
+    step, spots = max(1, slice_bytes // layout["page"]), layout["spots"]
+    for at in range(0, len(spots), step):
+        some = spots[at : at + step]
+        first = some[0][0]
+        yield first, some[-1][0] + 1 - first, layout | {"spots": [(i - first, begin, rows) for i, begin, rows in some]}
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -93,18 +104,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raise ValueError(f"{name}: {error}") from error
             if layout is None:
                 continue
-            header, page, spots = layout["header"], layout["page"], layout.pop("spots")
-            step = max(1, SLICE_BYTES // page)
-            for first in range(0, len(spots), step):
-                some = spots[first : first + step]
-                base, end = some[0][0], some[-1][0] + 1
-                part = layout | {"spots": [(i - base, begin, rows) for i, begin, rows in some]}
+            header, page = layout["header"], layout["page"]
+            for base, pages, part in layout_slices(layout, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([name], pa.string()),
                         pa.array([base], pa.int32()),
                         pa.array([json.dumps(part)]),
-                        pa.array([content[header + base * page : header + end * page]], pa.binary()),
+                        pa.array([content[header + base * page : header + (base + pages) * page]], pa.binary()),
                     ],
                     ["file_name", "first_page", "layout", "pages"],
                 )

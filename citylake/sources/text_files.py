@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", breaks_in_quotes: bool = False) -> DataFrame:
     """Headed delimited text, all columns as strings, whatever the file extension.
-    An unnamed first column is called ``_c0``."""
+    An unnamed first column is called ``_c0``. Large files are read by several tasks, unless
+    ``breaks_in_quotes`` says that cells may hold line breaks."""
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", breaks_in_quotes)
         .csv(path)
     )
 

@@ -12,6 +12,7 @@ from citylake.plans.lake import build_lake_from_files
 from citylake.sources import sas
 from citylake.sources.deliveries import TRAVEL_SCHEMA, delivered_table, read_delivery
 from citylake.sources.raw import AIRLINES, DEMOGRAPHICS, PORT_CODES, SOURCE_FILES, TRAVEL, read_raw
+from citylake.sources.sas_source import SasDataSource
 
 FILES = "file_name string, source string, content binary"
 
@@ -75,6 +76,32 @@ def test_text_cells_pass_unchanged(spark):
     assert delivered_table(files, AIRLINES).count() == 0
 
 
+def test_line_ends_and_line_breaks_in_quotes(spark):
+    # Made up for the test.
+    unix = 'Code,"La\nbel"\nAAA,"TOWN\nON TWO LINES, ZO"\n\nBBB,LAST\nCCC\n'
+    windows = unix.replace("\n\n", "\n").replace("\n", "\r\n").replace("TOWN\r\n", "TOWN\n").encode()
+    for content in (unix.encode(), windows, b"\xef\xbb\xbf" + windows):
+        files = spark.createDataFrame([("1.csv", PORT_CODES, content), ("2.csv", PORT_CODES, None), ("3.csv", PORT_CODES, b"")], FILES)
+        found = [tuple(r) for r in delivered_table(files, PORT_CODES).collect()]
+        assert found == [("AAA", "TOWN\nON TWO LINES, ZO"), ("BBB", "LAST"), ("CCC", None)]
+
+
+def test_data_source_splits_files(spark, delivery, scratch):
+    some = delivery.where(F.col("file_name").rlike("jun|dec") & (F.col("source") == TRAVEL))
+    for r in some.collect():
+        with open(f"{scratch}/{r['file_name']}", "wb") as file:
+            file.write(r["content"])
+    with open(f"{scratch}/notes.txt", "w") as file:
+        file.write("no SAS file")
+    spark.dataSource.register(SasDataSource)
+    read = spark.read.format("sas7bdat").option("sliceBytes", 1)
+    table = read.schema(TRAVEL_SCHEMA).load(scratch)
+    assert table.rdd.getNumPartitions() > 4
+    assert _comparable(table.collect()) == _comparable(delivered_table(some, TRAVEL).collect())
+    found = read.load(f"{scratch}/*dec*")
+    assert found.columns[-1] == "src_file" and found.count() == table.where("src_file like '%dec%'").count()
+
+
 def test_lake_from_a_folder_of_files(spark, delivery, scratch):
     for r in delivery.where(~F.col("file_name").rlike("temperature|i94_(feb|mar|apr|may|jun|jul|aug|sep|oct|nov)")).collect():
         os.makedirs(f"{scratch}/in/{r['source']}", exist_ok=True)
