@@ -16,6 +16,7 @@ prefixes are ``m - 1`` tokens longer, they share at least ``m``. Both steps use
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from citylake.llm.storage import stored
 from citylake.session import broadcast_if_bounded
 
 # A prefix is longer by one token for each so many tokens of its document.
-EXTENSION = 10
+EXTENSION = 8
 # Tokens of a cluster that one task holds. Larger clusters are cut into tiles, and every pair of
 # tiles is compared in a task of its own: up to WIDE tiles for the sake of even tasks, more only
 # if a tile would outgrow TILE_LIMIT.
@@ -72,17 +73,22 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     size = F.col("size")
     least = F.floor((size * percent + 99) / 100)
     longer = size - least + 1 + F.floor(size / EXTENSION)
+    # A little wider than the largest ratio of partners' sizes, so that rounding does no harm.
+    band = F.floor(F.log(size) / (1.000001 * math.log(100 / percent))) if percent < 100 else size
     prefix = stored(
-        sets.select("row", F.floor(least / EXTENSION).alias("spare"), F.explode(F.slice("tokens", F.lit(1), longer.cast("int"))).alias("token")),
+        sets.select(
+            "row", F.floor(least / EXTENSION).alias("spare"), band.alias("band"), F.explode(F.slice("tokens", F.lit(1), longer.cast("int"))).alias("token")
+        ),
         "prefixes",
     )
     # A partner is no smaller than `least`, so its own extension covers the `spare` tokens too.
     often = prefix.groupBy("token").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     costly = Window.partitionBy("row").orderBy(F.desc("documents"), "token")
-    keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly)).where("place > spare").select("row", "token")
-    keys = stored(keys, "keys")
-    first = keys.groupBy("token").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    links = keys.join(broadcast_if_bounded(first), "token").select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
+    keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly)).where("place > spare")
+    # Partners are alike in size, so they are in the same band of sizes or in neighbouring ones.
+    keys = stored(keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band")), "keys")
+    first = keys.groupBy("token", "band").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    links = keys.join(broadcast_if_bounded(first), ["token", "band"]).select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(links).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
