@@ -459,6 +459,13 @@ def city_visitor_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     return visitors.city_visitor_stock(records, CodeLists.read(spark, source_dir).ports)
 
 
+def traveler_air_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Air quality in the entry city during each traveler's stay."""
+    records = visitors.merge_batches(None, read_raw(spark, source_dir, TRAVEL))
+    daily = air.city_daily_air_quality(open_lake(spark, source_dir).pollution)
+    return visitors.traveler_air_exposure(records, CodeLists.read(spark, source_dir).ports, daily)
+
+
 # --- prediction -------------------------------------------------------------------------
 
 

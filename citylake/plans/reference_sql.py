@@ -700,6 +700,20 @@ SELECT i94port_city, flow_date, cntarr, cntdep, air_date, CAST(flow_date - air_d
   no2_aqi, o3_aqi, so2_aqi, co_aqi
 FROM latest LEFT JOIN daily ON city = i94port_city AND date_local = air_date"""
 
+TRAVELER_AIR_EXPOSURE_SQL = f"""
+WITH daily AS ({CITY_DAILY_AIR_QUALITY_SQL}),
+latest AS (
+  SELECT DISTINCT ON (cicid) cicid, i94port, {_sas_date('arrdate')} AS a, {_sas_date('depdate')} AS d
+  FROM travel_records ORDER BY cicid, i94yr DESC, i94mon DESC, src_file DESC
+),
+cities AS (SELECT DISTINCT value, trim(string_split(i94prtl, ',')[1]) AS city FROM port_codes),
+stays AS (SELECT cicid, city, a, d FROM latest JOIN cities ON i94port = value WHERE a <= d AND city IS NOT NULL)
+SELECT s.cicid, s.city AS i94port_city, a AS arrdate_todate, d AS depdate_todate, CAST(d - a + 1 AS INTEGER) AS days,
+  CAST(count(date_local) AS INTEGER) AS days_read, avg(no2_aqi) AS no2_aqi, avg(o3_aqi) AS o3_aqi, avg(so2_aqi) AS so2_aqi,
+  avg(co_aqi) AS co_aqi, max(no2_aqi) AS peak_no2_aqi
+FROM stays s LEFT JOIN daily ON daily.city = s.city AND date_local BETWEEN a AND d
+GROUP BY s.cicid, s.city, a, d"""
+
 CITY_WARMING_TREND_SQL = f"""
 WITH yearly AS (
   SELECT city, country, year(record_date) AS y, avg(anomaly) AS v FROM ({TEMPERATURE_ANOMALY_SQL}) GROUP BY ALL
@@ -800,6 +814,7 @@ REFERENCE_SQL = {
     "match_port_cities": MATCH_PORT_CITIES_SQL,
     "temperature_neighbor_check": TEMPERATURE_NEIGHBOR_CHECK_SQL,
     "travel_batch_drift": TRAVEL_BATCH_DRIFT_SQL,
+    "traveler_air_exposure": TRAVELER_AIR_EXPOSURE_SQL,
     "build_immigration_table": BUILD_IMMIGRATION_TABLE_SQL,
     "build_worldtemp_table": BUILD_WORLDTEMP_TABLE_SQL,
     "build_demographic_table": BUILD_DEMOGRAPHIC_TABLE_SQL,

@@ -8,9 +8,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylake.functions import sas_days_to_date
+from citylake.plans.air import AQI_COLUMNS
 from citylake.plans.tables import port_dimension
+from citylake.session import broadcast_if_bounded
 from citylake.sources.files import finished_folders
 
+# Changes of the table of current records that readers merge before it is written anew.
+MOST_CHANGES = 8
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per ``cicid``: the whole row of the latest batch, and the ``files`` of all."""
+    columns = [c for c in rows.columns if c != "files"]
+    latest = F.max_by(F.struct(*(c for c in columns if c != "cicid")), F.struct("i94yr", "i94mon", "src_file"))
+    return (
+        rows.groupBy("cicid")
+        .agg(latest.alias("r"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("files")))).alias("files"))
+        .select(*[F.col(c) if c == "cicid" else F.col(f"r.{c}") for c in columns], "files")
+    )
+
 
 def merge_batches(stored: DataFrame | None, batches: DataFrame) -> DataFrame:
     """Merge the travel records of one or more ``batches`` into the ``stored`` table.
@@ -19,25 +35,33 @@ def merge_batches(stored: DataFrame | None, batches: DataFrame) -> DataFrame:
     batch year, month and file name), and ``files``, the names of all batches that do. So
     batches can come in any order, and merging one again changes nothing."""
     rows = batches.withColumn("files", F.array("src_file"))
-    if stored is not None:
-        rows = stored.unionByName(rows)
-    columns = [c for c in batches.columns if c != "cicid"]
-    latest = F.max_by(F.struct(*columns), F.struct("i94yr", "i94mon", "src_file"))
-    return (
-        rows.groupBy("cicid")
-        .agg(latest.alias("r"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("files")))).alias("files"))
-        .select(*[F.col(c) if c == "cicid" else F.col(f"r.{c}") for c in batches.columns], "files")
-    )
+    return _latest(rows if stored is None else stored.unionByName(rows))
 
 
-def store_merged(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
-    """Merge ``batches`` into the table at ``root`` and return it. Every merge writes a new
-    version, so readers keep the one that they have opened."""
-    versions = finished_folders(spark, root)
-    stored = spark.read.parquet(versions[-1]) if versions else None
-    path = f"{root}/version-{len(versions):08d}-{uuid.uuid4().hex[:8]}"
-    merge_batches(stored, batches).write.parquet(path)
-    return spark.read.parquet(path)
+def _write_part(spark: SparkSession, rows: DataFrame, root: str, kind: str) -> None:
+    rows.write.parquet(f"{root}/{len(finished_folders(spark, root)):08d}-{kind}-{uuid.uuid4().hex[:8]}")
+
+
+def read_merged(spark: SparkSession, root: str) -> DataFrame:
+    """The table at ``root``: its last whole version, merged with the changes written after it."""
+    parts = finished_folders(spark, root)
+    whole = max((i for i, part in enumerate(parts) if "-whole-" in part), default=0)
+    rows = spark.read.parquet(*parts[whole:])
+    return rows if len(parts) == whole + 1 else _latest(rows)
+
+
+def store_merged(spark: SparkSession, batches: DataFrame, root: str, most_changes: int = MOST_CHANGES) -> DataFrame:
+    """Merge ``batches`` into the table at ``root`` and return it.
+
+    Only the batches' own records are written, as a change that readers merge with what was there. After
+    ``most_changes`` changes the table is written as a whole once, which keeps reading cheap. Nothing is
+    replaced, so readers keep what they have opened."""
+    _write_part(spark, merge_batches(None, batches), root, "change")
+    parts = finished_folders(spark, root)
+    since = next((i for i, part in enumerate(reversed(parts)) if "-whole-" in part), len(parts))
+    if since > most_changes:
+        _write_part(spark, read_merged(spark, root), root, "whole")
+    return read_merged(spark, root)
 
 
 def current_records(merged: DataFrame) -> DataFrame:
@@ -81,3 +105,27 @@ def city_visitor_stock(records: DataFrame, ports: DataFrame) -> DataFrame:
         .where("shown")
         .drop("shown")
     )
+
+
+def traveler_air_exposure(records: DataFrame, ports: DataFrame, air: DataFrame) -> DataFrame:
+    """Air quality that each traveler met in the entry city from the day of arrival to that of departure.
+
+    ``air`` has a row per ``city`` and ``date_local``. Many travelers share a city and both dates, so the days are
+    only read once for each such stay. Travelers without both dates, or who leave before they arrive, are
+    left out; a stay without readings has null indices."""
+    cities = port_dimension(ports).select(F.col("value").alias("i94port"), "i94port_city").where("i94port_city is not null").distinct()
+    stays = records.select("cicid", "i94port", sas_days_to_date("arrdate").alias("arrdate_todate"), sas_days_to_date("depdate").alias("depdate_todate"))
+    stays = stays.where("depdate_todate >= arrdate_todate").join(broadcast_if_bounded(cities), "i94port")
+    key = ["i94port_city", "arrdate_todate", "depdate_todate"]
+    air = air.where("city is not null and date_local is not null").select(F.col("city").alias("i94port_city"), F.col("date_local").alias("day"), *AQI_COLUMNS)
+    read = air.groupBy("i94port_city").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    # Only days between a city's first and last reading can have values.
+    days = stays.select(*key).distinct().join(broadcast_if_bounded(read), "i94port_city").where("arrdate_todate <= last and depdate_todate >= first")
+    days = days.select(*key, F.explode(F.sequence(F.greatest("arrdate_todate", "first"), F.least("depdate_todate", "last"))).alias("day"))
+    met = days.join(air, ["i94port_city", "day"]).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("days_read"), *(F.avg(c).alias(c) for c in AQI_COLUMNS), F.max("no2_aqi").alias("peak_no2_aqi")
+    )
+    return stays.join(met, key, "left").select(
+        "cicid", *key, (F.datediff("depdate_todate", "arrdate_todate") + 1).alias("days"), F.coalesce("days_read", F.lit(0)).cast("int").alias("days_read"),
+        *AQI_COLUMNS, "peak_no2_aqi",
+    )

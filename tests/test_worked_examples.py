@@ -6,6 +6,7 @@ import os
 from citylake import jobs
 from citylake.plans import climate, travel, visitors
 from citylake.plans.lake import open_lake
+from citylake.sources.files import data_files, finished_folders
 from tests import rawdata as R
 
 JAN, FEB = "i94_jan16_sub.sas7bdat", "i94_feb16_sub.sas7bdat"
@@ -49,6 +50,20 @@ def test_merging_batches_keeps_the_latest_row_whole(spark, scratch):
     assert visitors.store_merged(spark, new, root).count() == first.count() == 2
 
 
+def test_changes_leave_the_stored_table_alone(spark, scratch):
+    day = dt.date(2016, 1, 5)
+    batches = [R.travel(spark, [_record(i, day, src_file=f"b{i}", i94mon=float(i)), _record(0, day, src_file=f"b{i}", i94mon=float(i))]) for i in range(1, 6)]
+    root, whole = f"{scratch}/changes", None
+    for batch in batches:
+        before = set(data_files(spark, root))
+        stored = visitors.store_merged(spark, batch, root, most_changes=3)
+        assert before <= set(data_files(spark, root))
+        whole = visitors.merge_batches(whole, batch)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, whole.collect()))
+    kinds = [f.rsplit("/", 1)[1].split("-")[1] for f in finished_folders(spark, root)]
+    assert kinds == ["change"] * 4 + ["whole", "change"]
+
+
 def test_visitors_leave_on_their_departure_day(spark):
     start = dt.date(2016, 1, 1)
     day = lambda n: start + dt.timedelta(n)
