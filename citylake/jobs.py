@@ -466,6 +466,15 @@ def traveler_air_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     return visitors.traveler_air_exposure(records, CodeLists.read(spark, source_dir).ports, daily)
 
 
+def visitor_air_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each air-quality index per visitor present in the city."""
+    path = f"{_work_root(spark, source_dir, 'effects')}/panel"
+    daily = air.city_daily_air_quality(open_lake(spark, source_dir).pollution)
+    # The regression reads these rows several times.
+    visitors.visitors_and_air(city_visitor_stock(spark, source_dir), daily).write.parquet(path)
+    return visitors.visitor_air_effect(spark.read.parquet(path))
+
+
 # --- prediction -------------------------------------------------------------------------
 
 

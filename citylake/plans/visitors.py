@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylake.functions import sas_days_to_date
+from citylake.operators.panel import effects_within
 from citylake.plans.air import AQI_COLUMNS
 from citylake.plans.tables import port_dimension
 from citylake.session import broadcast_if_bounded
@@ -129,3 +130,19 @@ def traveler_air_exposure(records: DataFrame, ports: DataFrame, air: DataFrame)
         "cicid", *key, (F.datediff("depdate_todate", "arrdate_todate") + 1).alias("days"), F.coalesce("days_read", F.lit(0)).cast("int").alias("days_read"),
         *AQI_COLUMNS, "peak_no2_aqi",
     )
+
+
+def visitors_and_air(stock: DataFrame, air: DataFrame) -> DataFrame:
+    """``city, date_local, visitors`` and the air-quality indices of the days that have both."""
+    present = stock.select(F.col("i94port_city").alias("city"), F.col("date_ref").alias("date_local"), "visitors")
+    return present.join(air, ["city", "date_local"]).select("city", "date_local", "visitors", *AQI_COLUMNS)
+
+
+def visitor_air_effect(panel: DataFrame) -> DataFrame:
+    """How much each air-quality index changes per visitor present, from :func:`visitors_and_air`.
+
+    Lasting differences between cities and days that are unusual everywhere don't count. One row per
+    ``gas``; ``effect`` and ``standard_error`` are null if nothing else moves the number of visitors."""
+    return effects_within(panel, "city", "date_local", "visitors", AQI_COLUMNS).select(
+        F.regexp_replace("outcome", "_aqi$", "").alias("gas"), "effect", "standard_error", F.col("rows").alias("city_days"), F.col("units").alias("cities")
+    )
