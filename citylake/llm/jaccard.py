@@ -59,39 +59,60 @@ def _least_overlap(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def _token_sets(docs: DataFrame, n: int) -> DataFrame:
-    def describe(rows, ids, texts):
+def _digest(tokens: np.ndarray) -> bytes:
+    return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number by which the text of a chosen row is found again."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+
+
+def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Size, digest and extended prefix of every document's token set."""
+
+    def describe(rows, keys, ids, texts):
         sets = [ngram_tokens(t, n) for t in texts]
-        return rows, ids, [len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], sets
+        prefixes = [s[: len(s) - _least_overlap(len(s), percent) + 1 + len(s) // EXTENSION] for s in sets]
+        return rows, keys, ids, [len(s) for s in sets], [_digest(s) for s in sets], prefixes
 
-    rows = docs.select(F.monotonically_increasing_id(), "doc_id", "text")
-    return map_slices(rows, describe, "row bigint, doc_id bigint, size bigint, same binary, tokens array<bigint>")
+    rows = _with_key(docs).select(F.monotonically_increasing_id(), "key", "doc_id", "text")
+    return map_slices(rows, describe, "row bigint, key bigint, doc_id bigint, size bigint, same binary, prefix array<bigint>")
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``row, cluster`` of every one of ``sets`` that may have partners; these lie in its cluster."""
+def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
+    """``row, cluster`` of every one of ``signatures`` that may have partners; these lie in its cluster."""
     size = F.col("size")
     least = F.floor((size * percent + 99) / 100)
-    longer = size - least + 1 + F.floor(size / EXTENSION)
     # A little wider than the largest ratio of partners' sizes, so that rounding does no harm.
     band = F.floor(F.log(size) / (1.000001 * math.log(100 / percent))) if percent < 100 else size
-    prefix = stored(
-        sets.select(
-            "row", F.floor(least / EXTENSION).alias("spare"), band.alias("band"), F.explode(F.slice("tokens", F.lit(1), longer.cast("int"))).alias("token")
-        ),
-        "prefixes",
-    )
+    prefix = signatures.select("row", F.floor(least / EXTENSION).alias("spare"), band.alias("band"), F.explode("prefix").alias("token"))
     # A partner is no smaller than `least`, so its own extension covers the `spare` tokens too.
     often = prefix.groupBy("token").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     costly = Window.partitionBy("row").orderBy(F.desc("documents"), "token")
     keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly)).where("place > spare")
+    keys = stored(keys.select("row", "token", "band"), "keys")
     # Partners are alike in size, so they are in the same band of sizes or in neighbouring ones.
-    keys = stored(keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band")), "keys")
+    keys = keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     first = keys.groupBy("token", "band").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     links = keys.join(broadcast_if_bounded(first), ["token", "band"]).select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(links).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
+def _with_tokens(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """The whole token sets of ``members``, from their texts in ``docs``."""
+
+    def describe(*columns):
+        *kept, same, texts = columns
+        sets = [ngram_tokens(t, n) for t in texts]
+        # Another text may have the same key.
+        right = [i for i, s in enumerate(sets) if _digest(s) == same[i]]
+        return [[c[i] for i in right] for c in (*kept, sets)]
+
+    found = _with_key(docs).join(broadcast_if_bounded(members), "key").select("cluster", "tiles", "row", "same", "text")
+    return map_slices(found, describe, "cluster bigint, tiles bigint, row bigint, tokens array<bigint>")
+
+
 def choose_prefixes(sets: list[np.ndarray], frequency: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
     """Extension and length of every set's prefix.
 
@@ -155,14 +176,18 @@ def similar_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
     return links
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between the rows of each cluster of ``members`` (``cluster, row, tokens``)."""
-    total = members.groupBy("cluster").agg(F.sum(F.size("tokens")).alias("total"))
+def _tiles(members: DataFrame) -> DataFrame:
+    """``members`` (``cluster, size``) with the number of tiles into which their cluster is cut."""
+    total = members.groupBy("cluster").agg(F.sum("size").alias("total"))
     tiles = F.least(F.ceil(F.col("total") / TILE_TOKENS), F.greatest(F.lit(WIDE), F.ceil(F.col("total") / TILE_LIMIT)))
-    dealt = members.join(broadcast_if_bounded(total.select("cluster", tiles.alias("tiles"))), "cluster")
+    return members.join(broadcast_if_bounded(total.select("cluster", tiles.cast("bigint").alias("tiles"))), "cluster")
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the rows of each cluster of ``members`` (``cluster, tiles, row, tokens``)."""
     own = F.pmod(F.xxhash64("row"), "tiles")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))
-    dealt = dealt.withColumn("own", own).withColumn("other", other)
+    dealt = members.withColumn("own", own).withColumn("other", other)
     dealt = dealt.select("cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "row", "tokens")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -192,17 +217,22 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     Null, empty and blank texts have an empty set and are linked with nothing, not even with each
     other. Rows with a null id are grouped like any other; ``component_id`` is null if nobody in the
     group has an id. Repeated rows all stay. An empty table gives no rows; other columns are ignored.
-    N-grams are told apart by 64-bit hashes.
+    N-grams are told apart by 64-bit hashes. ``docs`` is read twice: only prefixes are stored, and the texts
+    that may have partners are cut into n-grams again.
     """
-    sets = stored(_token_sets(docs, n), "token-sets")
+    sets = stored(_signatures(docs, n, percent), "signatures")
     # Equal sets are one class; only its first row is compared.
     classes = stored(
-        sets.where("size > 0").groupBy("same").agg(F.min("row").alias("row"), F.min("doc_id").alias("first")), "classes"
+        sets.where("size > 0")
+        .groupBy("same", "size")
+        .agg(F.min(F.struct("row", "key")).alias("r"), F.min("doc_id").alias("first"))
+        .select("same", "size", "r.*", "first"),
+        "classes",
     )
-    distinct = sets.select("row", "size", "tokens").join(broadcast_if_bounded(classes.select("row")), "row", "left_semi")
-    clusters = _clusters(distinct, percent)
-    members = sets.select("row", "tokens").join(broadcast_if_bounded(clusters), "row")
-    groups = connected_components(_links(members, percent)).withColumnRenamed("node", "row")
+    distinct = sets.select("row", "size", "prefix").join(broadcast_if_bounded(classes.select("row")), "row", "left_semi")
+    members = _tiles(classes.drop("first").join(broadcast_if_bounded(_clusters(distinct, percent)), "row"))
+    links = _links(_with_tokens(docs, members.select("key", "cluster", "tiles", "row", "same"), n), percent)
+    groups = connected_components(links).withColumnRenamed("node", "row")
     named = stored(
         classes.join(groups, "row", "left").select("same", "first", F.coalesce("component", "row").alias("group")), "groups"
     )
