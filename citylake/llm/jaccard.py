@@ -31,10 +31,10 @@ from citylake.session import broadcast_if_bounded
 
 # A prefix is longer by one token for each so many tokens of its document.
 EXTENSION = 8
-# Tokens of a cluster that one task holds. Larger clusters are cut into tiles, and every pair of
-# tiles is compared in a task of its own: up to WIDE tiles for the sake of even tasks, more only
+# Tokens in a tile. Larger clusters are cut into tiles, and every pair of tiles is compared in a task
+# of its own. Each tile is sent once for every other one, so there are WIDE of them at most, more only
 # if a tile would outgrow TILE_LIMIT.
-TILE_TOKENS, WIDE, TILE_LIMIT = 1 << 16, 20, 1 << 23
+TILE_TOKENS, WIDE, TILE_LIMIT = 1 << 18, 8, 1 << 23
 
 
 def ngram_tokens(text: str | None, n: int) -> np.ndarray:
@@ -86,12 +86,12 @@ def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
     least = F.floor((size * percent + 99) / 100)
     # A little wider than the largest ratio of partners' sizes, so that rounding does no harm.
     band = F.floor(F.log(size) / (1.000001 * math.log(100 / percent))) if percent < 100 else size
-    prefix = signatures.select("row", F.floor(least / EXTENSION).alias("spare"), band.alias("band"), F.explode("prefix").alias("token"))
-    # A partner is no smaller than `least`, so its own extension covers the `spare` tokens too.
+    prefix = signatures.select("row", "size", F.explode("prefix").alias("token"))
     often = prefix.groupBy("token").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
     costly = Window.partitionBy("row").orderBy(F.desc("documents"), "token")
-    keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly)).where("place > spare")
-    keys = stored(keys.select("row", "token", "band"), "keys")
+    keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly))
+    # A partner is no smaller than `least`, so its own extension covers the tokens left out here too.
+    keys = stored(keys.where(F.col("place") > F.floor(least / EXTENSION)).select("row", "token", band.alias("band")), "keys")
     # Partners are alike in size, so they are in the same band of sizes or in neighbouring ones.
     keys = keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     first = keys.groupBy("token", "band").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
