@@ -1,30 +1,36 @@
 """Web archives: WARC files of page captures, and one capture index over all of them.
 
 A payload is stored once. Other captures of it are revisit records that refer to the one with
-the largest page id. Reading the archives gives a sorted run of index entries per file; the
-runs are merged by URL key and time with a loser tree in every range of keys, so the index is
-ordered as a whole.
+the largest page id. Reading the archives gives a sorted run of index entries per file. Every range
+of URL keys and times is then merged by one task with a loser tree over sorted runs on disk, so the
+index is ordered as a whole and no task holds a range in memory.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import math
+import pickle
 import re
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm.storage import fresh_folder
+from citylake.llm.storage import fresh_folder, stored
 from citylake.session import broadcast_if_bounded
 
 # Most payload bytes of a record, and how many such records one file may hold. Files are read
 # whole, so they stay small however long some pages are.
 FILE_CLASSES = ((32 << 10, 1000), (1 << 20, 50), (1 << 31, 1))
+# Index entries that a task merges, sorts in memory, and reads from a run at a time.
+RANGE_ENTRIES, RUN_ENTRIES, BLOCK_ENTRIES = 2_000_000, 100_000, 2000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = (
     "url_key string, captured_at string, page_id bigint, payload_bytes bigint, payload_digest string, "
@@ -132,7 +138,41 @@ def _entry(archive: str, start: int, fields: dict[str, str], block: bytes) -> tu
     return (url_key(uri), fields["warc-date"], page("warc-record-id"), size, digest, fields["warc-type"], page("warc-refers-to"), archive, start)
 
 
-def merge_runs(runs: list[list], key) -> Iterator:
+class SpilledRuns:
+    """Index entries gathered into sorted runs in a temporary file, which has no name and goes with
+    the task. Of each run only one block is read at a time."""
+
+    def __init__(self, order, run_entries: int = RUN_ENTRIES):
+        self.order, self.run_entries = order, run_entries
+        self.file, self.runs, self.held = tempfile.TemporaryFile(), [], []
+
+    def add(self, entries: Iterable[tuple]) -> None:
+        for entry in entries:
+            self.held.append(entry)
+            if len(self.held) == self.run_entries:
+                self._spill()
+
+    def _spill(self) -> None:
+        self.held.sort(key=self.order)
+        places = []
+        for at in range(0, len(self.held), BLOCK_ENTRIES):
+            block = pickle.dumps(self.held[at : at + BLOCK_ENTRIES])
+            places.append((self.file.tell(), len(block)))
+            self.file.write(block)
+        self.runs.append(places)
+        self.held = []
+
+    def _read(self, places: list[tuple[int, int]]) -> Iterator[tuple]:
+        for start, size in places:
+            self.file.seek(start)
+            yield from pickle.loads(self.file.read(size))
+
+    def merged(self) -> Iterator[tuple]:
+        """All entries in order. Nothing can be added afterwards."""
+        return merge_runs([*map(self._read, self.runs), sorted(self.held, key=self.order)], self.order)
+
+
+def merge_runs(runs: list[Iterable], key) -> Iterator:
     """Merge sorted runs with a loser tree: each step replays one path from leaf to root."""
     size = max(1, len(runs))
     streams = [iter(run) for run in runs] or [iter(())]
@@ -187,18 +227,18 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
                 yield table(sorted((_entry(name, *r) for r in parse_archive(content.as_py())), key=order))
 
     def merge(batches):
-        runs: dict[str, list] = {}
+        runs = SpilledRuns(order)
         for batch in batches:
-            for entry in zip(*(c.to_pylist() for c in batch.columns)):
-                runs.setdefault(entry[7], []).append(entry)
-        # A run arrives in order; sorting one that is in order costs one pass.
-        merged = merge_runs([sorted(run, key=order) for run in runs.values()], order)
-        while part := [e for _, e in zip(range(10_000), merged)]:
+            runs.add(zip(*(c.to_pylist() for c in batch.columns)))
+        merged = runs.merged()
+        while part := list(islice(merged, BLOCK_ENTRIES)):
             yield table(part)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    runs = files.select("path", "content").mapInArrow(read, INDEX)
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, INDEX)
+    # Stored, because finding the borders of the ranges reads the entries once more.
+    runs = stored(files.select("path", "content").mapInArrow(read, INDEX), "capture-runs")
+    ranges = max(math.ceil(runs.count() / RANGE_ENTRIES), spark.sparkContext.defaultParallelism)
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id", "archive", "record_start").mapInArrow(merge, INDEX)
 
 
 def archive_pages(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:

@@ -17,6 +17,18 @@ def test_merging_runs_sorts():
         assert list(warc.merge_runs(runs, lambda x: x)) == sorted(sum(runs, []))
 
 
+def test_spilled_runs_come_back_in_order(monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_ENTRIES", 3)
+    rng = random.Random(1)
+    for n in (0, 1, 10, 11, 95):
+        entries = [(rng.choice("abc"), rng.randint(0, 5), None) for _ in range(n)]
+        runs = warc.SpilledRuns(lambda e: e[:2], run_entries=10)
+        runs.add(entries[: n // 2])
+        runs.add(entries[n // 2 :])
+        assert len(runs.held) < 10
+        assert list(runs.merged()) == sorted(entries, key=lambda e: e[:2])
+
+
 def test_archived_pages_come_back(spark):
     html = ["<p>one</p>", None, "", "<p>one</p>", "x\r\n\r\nWARC/1.1\r\n\r\n", "é" * 40_000, "<p>one</p>"]
     urls = ["http://b.example/x y", None, "https://www.a.example/?q=1#top", "http://[bad", "", "http://c.example", "http://b.example/"]
@@ -76,8 +88,8 @@ def test_long_stretches_chain_like_one():
 
 
 def test_search_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(topk, "SHARD_ROWS", 100)
-    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    monkeypatch.setattr(topk, "SHARD_COMPONENTS", 600)
+    monkeypatch.setattr(topk, "STEP", 3)
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(500, 16)) / 4
     vectors[100:140] = vectors[0]
@@ -97,3 +109,20 @@ def test_search_beyond_doubles(spark):
     table = spark.createDataFrame([(0, [1e30, 1.0]), (1, [1e30, 0.0]), (2, [-1e30, 0.0])], "vec_id bigint, embedding array<double>")
     got = topk.top_k(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in got] == [(1, 2**63 - 1), (2, -(2**63))]
+
+
+def test_search_of_repeated_and_empty_vectors(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (1, [2.0]), (1, [2.0]), (2, []), (4, []), (3, [0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(3)
+    got = topk.top_k(table, F.col("vec_id") % 2 == 0, k=3).orderBy("query_id", "rank").collect()
+    assert list(map(tuple, got)) == [(0, 1, 1, 2 * 256**2), (0, 2, 1, 2 * 256**2), (0, 3, 3, 0), (2, 1, 4, 0), (4, 1, 2, 0)]
+    assert topk.top_k(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_few_candidates_are_proven_before_the_last_segment():
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-3, 4, size=(400, 8)).astype(float)
+    vectors[:5, 0] = 1000
+    shard = topk.Shard(np.arange(400), vectors)
+    possible = shard._possible(np.array([399]), np.array([[50.0] + [1.0] * 7]), 5)
+    assert set(np.flatnonzero(possible[:, 0])) == set(range(5))
