@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.operators.dependencies import column_dependencies
 from citylake.plans import air, climate, demographics, drift, flows, forecast, ports, quality, tables, travel, visitors
 from citylake.plans.lake import (
     build_lake as _build_lake,
@@ -47,6 +48,11 @@ log = logging.getLogger(__name__)
 FLAGSHIP_YEAR = 2016
 FLAGSHIP_MONTH = 1
 
+# What an air-quality reading says about its site and units.
+SITE_COLUMNS = [
+    "state_code", "county_code", "site_num", "address", "state", "county", "city", "no2_units", "o3_units", "so2_units", "co_units",
+]
+
 
 def _work_root(spark: SparkSession, source_dir: str, kind: str) -> str:
     """A new folder for each call, so that results of earlier calls stay readable."""
@@ -179,6 +185,11 @@ def population_air_trend_year(spark: SparkSession, source_dir: str) -> DataFrame
     return flows.population_air_trend_by_month(imm, lake.demographic, pol)
 
 
+def flow_air_correlation_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of traveler flow and NO2 index per city, with its 95 percent range."""
+    return flows.flow_air_correlation_range(city_day_panel(spark, source_dir))
+
+
 def flow_air_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per city and state, Pearson correlation of daily net flow with the daily NO2 index."""
     return flows.flow_air_correlation(city_day_panel(spark, source_dir))
@@ -528,3 +539,12 @@ def travel_batch_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _work_root(spark, source_dir, "batch-profiles")
     write_table(drift.batch_profile(read_raw(spark, source_dir, TRAVEL)), root, drift.BATCH)
     return drift.batch_drift(read_table(spark, root))
+
+
+def air_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the air-quality readings that determine where a site lies and what it measures in."""
+    path = f"{_work_root(spark, source_dir, 'dependencies')}/sites"
+    # There are few sites, so the search doesn't read the measurements again.
+    read_raw(spark, source_dir, AIR_QUALITY).select(*SITE_COLUMNS).distinct().write.parquet(path)
+    found = column_dependencies(spark.read.parquet(path), SITE_COLUMNS)
+    return found.select(F.concat_ws(", ", "determinant").alias("determinant"), "dependent")

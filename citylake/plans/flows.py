@@ -18,7 +18,10 @@ of the records adds no skew), and only one row per (day, port) is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.operators.asof import latest_before
@@ -209,6 +212,48 @@ def flow_air_correlation(panel: DataFrame) -> DataFrame:
     )
 
 
+def _poisson_weight(*key) -> Column:
+    """A Poisson number of mean 1, always the same for the same ``key``."""
+    uniform = F.shiftrightunsigned(F.xxhash64(*key), 11).cast("double") * 2.0**-53
+    # Chance of at most 0, 1, ... 14; larger numbers come once in 10^12 draws.
+    below = accumulate(math.exp(-1) / math.factorial(n) for n in range(15))
+    return sum(((uniform >= F.lit(p)).cast("int") for p in below), F.lit(0))
+
+
+def flow_air_correlation_range(panel: DataFrame, replicates: int = 400, coverage: float = 0.95) -> DataFrame:
+    """Per city and state: the correlation of :func:`flow_air_correlation` and the range ``low`` to
+    ``high`` that holds the true one with the given ``coverage``.
+
+    The range comes from a Poisson bootstrap: in each replicate, every week counts a random number of
+    times. Days of a week stay together because they are alike. Only weekly sums are replicated, so
+    the work doesn't grow with the travelers. A constant series gives nulls, as does a single
+    week for the range; ranges from fewer than about ten weeks are rough."""
+    x, y = F.col("x"), F.col("y")
+    days = panel.groupBy("city", "state", "date_arr").agg(F.sum("summ_io").cast("double").alias("x"), F.avg("no2_aqi").alias("y"))
+    days = days.where("x is not null and y is not null")
+    sums = {"n": F.lit(1.0), "sx": x, "sy": y, "sxx": x * x, "syy": y * y, "sxy": x * y}
+    weeks = days.groupBy("city", "state", F.trunc("date_arr", "week").alias("week")).agg(*[F.sum(e).alias(c) for c, e in sums.items()])
+    # Replicate 0 is the data as it is.
+    drawn = weeks.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    weight = F.when(F.col("replicate") == 0, 1).otherwise(_poisson_weight("city", "state", "week", "replicate"))
+    drawn = drawn.withColumn("w", weight).where("w > 0").groupBy("city", "state", "replicate").agg(
+        *[F.sum(F.col("w") * F.col(c)).alias(c) for c in sums], F.count(F.lit(1)).alias("weeks")
+    )
+    vx, vy, vxy = (F.col("n") * F.col(s) - F.col(a) * F.col(b) for s, a, b in (("sxx", "sx", "sx"), ("syy", "sy", "sy"), ("sxy", "sx", "sy")))
+    # What rounding leaves of a constant series doesn't count as variance.
+    varies = (vx > F.col("n") * F.col("sxx") * 1e-12) & (vy > F.col("n") * F.col("syy") * 1e-12)
+    r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), vxy / F.sqrt(vx) / F.sqrt(vy))))
+    whole, tail = F.col("replicate") == 0, (1 - coverage) / 2
+    found = drawn.withColumn("r", r).groupBy("city", "state").agg(
+        F.max(F.when(whole, F.col("n"))).cast("bigint").alias("days"),
+        F.max(F.when(whole, F.col("weeks"))).alias("weeks"),
+        F.max(F.when(whole, F.col("r"))).alias("correlation"),
+        F.percentile(F.when(~whole, F.col("r")), F.array(F.lit(tail), F.lit(1 - tail))).alias("range"),
+    )
+    bound = lambda i: F.when((F.col("weeks") > 1) & F.col("correlation").isNotNull(), F.col("range")[i])
+    return found.select("city", "state", "days", "weeks", "correlation", bound(0).alias("low"), bound(1).alias("high"))
+
+
 def port_city_match_report(
     ports: DataFrame, demographic: DataFrame, pollution: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,8 @@ they see a batch whole and can remove its repeats with the rules of the batch bu
 * :func:`start_port_flow_counts` keeps partial counts of arrivals and departures per day and
   port, each batch in its own folder (overwritten on replay); :func:`port_flows_from_counts`
   adds them up, so a late batch updates earlier days.
+* :func:`start_closed_port_days` publishes each day's arrivals per port once, when no more records
+  are expected for that day. It only keeps the days that are still open.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from citylake.functions.dates import sas_days_to_date
 from citylake.plans.flows import PORT_COLUMNS, flow_side_counts
 from citylake.plans.schemas import IMMIGRATION
 from citylake.plans.tables import build_immigration
@@ -123,3 +126,35 @@ def port_flows_from_counts(spark: SparkSession, counts_root: str) -> DataFrame:
             F.col("cntdep").cast("bigint"),
         )
     )
+
+
+def start_closed_port_days(
+    spark: SparkSession,
+    landing_dir: str,
+    travel_schema: StructType,
+    result_path: str,
+    checkpoint: str,
+    max_late_days: int = 45,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Start publishing ``arrival_date, i94port, arrivals`` of closed days from travel files that land in
+    ``landing_dir``.
+
+    A day closes when a record arrives that is ``max_late_days`` younger. Records of closed days are cut
+    off; :func:`port_flows_from_counts` has them. Repeats of a record count once. Records without
+    an arrival date, or with one after the month of their batch, are left out: a wrong date in
+    the future would close all days before it."""
+    travel = spark.readStream.schema(travel_schema).parquet(landing_dir)
+    arrival = sas_days_to_date("arrdate")
+    batch_end = F.last_day(F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1)))
+    records = travel.where(arrival <= batch_end).select("src_file", "cicid", "i94port", arrival.cast("timestamp").alias("arrived"))
+    closed = (
+        records.withWatermark("arrived", f"{max_late_days} days")
+        .dropDuplicatesWithinWatermark(["src_file", "cicid"])
+        .groupBy("arrived", "i94port")
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+        .select(F.to_date("arrived").alias("arrival_date"), "i94port", "arrivals")
+    )
+    writer = closed.writeStream.outputMode("append").format("parquet").option("path", result_path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()

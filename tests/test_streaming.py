@@ -69,3 +69,21 @@ def test_copies_in_different_parts_count_once(spark, scratch):
     assert S.read_ingested(spark, f"{scratch}/Immigration").count() == 1
     tagged = read_tagged_files(spark, [folder], "batch")
     assert {r["batch"] for r in tagged.select("batch").collect()} == {"jan"}
+
+
+def test_late_records_of_closed_days_are_cut_off(spark, scratch):
+    def land(*days, **more):
+        rows = [{"cicid": float(100 * d + n), "arrdate": R.day(dt.date(2016, 1, d)), **more} for n, d in enumerate(days)]
+        R.travel(spark, rows).write.mode("append").parquet(f"{scratch}/landing")
+        schema = R.travel(spark, rows[:1]).schema
+        S.start_closed_port_days(spark, f"{scratch}/landing", schema, f"{scratch}/days", f"{scratch}/checkpoint", 5).awaitTermination()
+        found = spark.read.schema("arrival_date date, i94port string, arrivals bigint").parquet(f"{scratch}/days").collect()
+        return sorted((r["arrival_date"].day, r["arrivals"]) for r in found)
+
+    assert land(1, 2, 2, 10, 12) == [(1, 1), (2, 2)]
+    # The 3rd is closed, the 10th is still open; the same record of the 12th comes again.
+    assert land(3, 10) == [(1, 1), (2, 2)]
+    assert land(12, cicid=1204.0) == [(1, 1), (2, 2)]
+    # A date after the batch's month closes nothing.
+    assert land(1, arrdate=R.day(dt.date(2030, 1, 1))) == [(1, 1), (2, 2)]
+    assert land(28) == [(1, 1), (2, 2), (10, 2), (12, 1)]
