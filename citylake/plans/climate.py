@@ -6,12 +6,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.functions.dates import parse_date_text
 from citylake.functions.numbers import text_to_double
-from citylake.session import broadcast_if_bounded
 
 EARTH_KM = 6371.0
 
@@ -130,40 +130,60 @@ def _radians(text: str, positive: str, negative: str) -> Column:
     return F.radians(text_to_double(F.nullif(number, F.lit("")))) * F.when(F.endswith(F.col(text), F.lit(negative)), -1).otherwise(1)
 
 
+def _neighbor_medians(lat: np.ndarray, lon: np.ndarray, value: np.ndarray, max_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the number of values at other coordinates within ``max_km``, and their median
+    (NaN if there are none)."""
+    order = np.lexsort((lon, lat))
+    lat, lon, value = lat[order], lon[order], value[order]
+    x, y, z = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
+    starts = np.flatnonzero(np.concatenate(([True], (np.diff(lat) != 0) | (np.diff(lon) != 0))))
+    ends = np.append(starts[1:], len(lat))
+    angle = max_km / EARTH_KM
+    # Square of the straight line through a unit sphere between two places at the largest distance.
+    most = (2 * math.sin(min(angle, math.pi) / 2)) ** 2
+    low = np.searchsorted(lat, lat[starts] - angle - 1e-9)
+    high = np.searchsorted(lat, lat[starts] + angle + 1e-9, side="right")
+    count, median = np.zeros(len(lat), np.int32), np.full(len(lat), np.nan)
+    for i, j, a, b in zip(starts.tolist(), ends.tolist(), low.tolist(), high.tolist()):
+        near = (x[a:b] - x[i]) ** 2 + (y[a:b] - y[i]) ** 2 + (z[a:b] - z[i]) ** 2 <= most
+        near[i - a : j - a] = False
+        theirs = value[a:b][near]
+        if n := len(theirs):
+            theirs.sort()
+            count[i:j], median[i:j] = n, (theirs[(n - 1) // 2] + theirs[n // 2]) / 2
+    back = np.argsort(order)
+    return count[back], median[back]
+
+
 def temperature_neighbor_check(temperature: DataFrame, max_km: float = 1200) -> DataFrame:
     """Each monthly temperature's departure from its place's usual one, beside those of all places
     within ``max_km``.
 
-    Places are sorted into cubes whose edge is as long as the straight line between two places at the
-    largest distance. So neighbours lie in the same cube or in one that touches it, at the poles and
-    at the date line too.
+    All readings of one month are compared in one task, so what is shuffled and stored grows with the
+    readings, not with the pairs of neighbours. A month has one reading per place at most.
     """
     place = ["city", "latitude", "longitude"]
     readings = (
         temperature.select(F.upper("City").alias("city"), F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"), parse_date_text("dt").alias("record_date"), text_to_double("AverageTemperature").alias("value"))
         .withColumns({"lat": _radians("latitude", "N", "S"), "lon": _radians("longitude", "E", "W")})
         .dropna()
+        # One shuffle serves both the means per date and those per calendar month.
+        .repartition(*place)
         .groupBy(*place, "lat", "lon", "record_date")
         .agg(F.avg("value").alias("averagetemperature"))
     )
     usual = F.avg("averagetemperature").over(Window.partitionBy(*place, F.month("record_date")))
     readings = readings.withColumn("departure", F.col("averagetemperature") - usual)
 
-    edge = 2 * EARTH_KM * math.sin(max_km / (2 * EARTH_KM)) * 1.000001
-    axes = {"x": F.cos("lat") * F.cos("lon"), "y": F.cos("lat") * F.sin("lon"), "z": F.sin("lat")}
-    places = readings.select(*place, "lat", "lon").distinct().select("*", *(F.floor(EARTH_KM * v / edge).alias(k) for k, v in axes.items()))
-    near = places.select(*(F.col(c).alias(f"near_{c}") for c in (*place, "lat", "lon")), "x", "y", "z")
-    for axis in axes:
-        near = near.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
-    pairs = places.join(near, list(axes)).where("lat <> near_lat or lon <> near_lon")
-    angle = F.pow(F.sin((F.col("near_lat") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("near_lat") * F.pow(F.sin((F.col("near_lon") - F.col("lon")) / 2), 2)
-    pairs = pairs.where(2 * EARTH_KM * F.asin(F.sqrt(F.least(angle, F.lit(1.0)))) <= max_km).select(*place, *(f"near_{c}" for c in place))
-
-    theirs = readings.select(*(F.col(c).alias(f"near_{c}") for c in place), "record_date", F.col("departure").alias("theirs"))
-    around = theirs.join(broadcast_if_bounded(pairs), [f"near_{c}" for c in place]).groupBy(*place, "record_date").agg(
-        F.count(F.lit(1)).alias("neighbors"), F.median("theirs").alias("neighbor_departure")
-    )
-    return readings.join(around, [*place, "record_date"], "left").select(
-        *place, "record_date", "averagetemperature", "departure", F.coalesce("neighbors", F.lit(0)).cast("int").alias("neighbors"),
-        "neighbor_departure", (F.col("departure") - F.col("neighbor_departure")).alias("difference"),
+    def compare(month: pa.Table) -> pa.Table:
+        lat, lon, departure = (month[c].to_numpy() for c in ("lat", "lon", "departure"))
+        count, median = _neighbor_medians(lat, lon, departure, max_km)
+        alone = count == 0
+        month = month.drop_columns(["lat", "lon"]).append_column("neighbors", pa.array(count))
+        month = month.append_column("neighbor_departure", pa.array(median, mask=alone))
+        return month.append_column("difference", pa.array(departure - median, mask=alone))
+
+    columns = "city string, latitude string, longitude string, record_date date, averagetemperature double, departure double"
+    return readings.select(*place, "record_date", "averagetemperature", "departure", "lat", "lon").groupBy("record_date").applyInArrow(
+        compare, f"{columns}, neighbors int, neighbor_departure double, difference double"
     )

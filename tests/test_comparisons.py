@@ -70,3 +70,27 @@ def test_neighbours_across_the_date_line(spark, east, west, near):
     rows = [(f"{y}-01-01", str(t), c, "1.00N", lon) for c, lon, t in (("A", east, 1), ("B", west, 5)) for y in (2000, 2001)]
     table = spark.createDataFrame(rows, "dt string, AverageTemperature string, City string, Latitude string, Longitude string")
     assert {r["neighbors"] for r in temperature_neighbor_check(table).collect()} == {near}
+
+
+def test_neighbours_are_compared_without_storing_pairs(spark):
+    rng = np.random.default_rng(3)
+    # Three places share each pair of coordinates; made-up temperatures.
+    places = [(f"C{i}", f"{10 + i // 3}.00N", f"{20 + i % 5 // 3}.00E", 10 + i // 3, 20 + i % 5 // 3) for i in range(60)]
+    rows = [(f"{y}-03-01", str(t), *p[:3]) for p in places for y, t in zip((2000, 2001, 2002), rng.integers(-20, 20, 3)) if rng.random() < 0.8]
+    table = spark.createDataFrame(rows, "dt string, AverageTemperature string, City string, Latitude string, Longitude string")
+    result = temperature_neighbor_check(table, 500)
+    assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
+    where = {p[0]: np.radians(p[3:]) for p in places}
+    usual = {c: np.mean([float(t) for _, t, d, *_ in rows if d == c]) for c in {r[2] for r in rows}}
+    got = result.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        (a, b), theirs = where[r["city"]], []
+        for date, t, city, *_ in rows:
+            c, d = where[city]
+            far = math.acos(min(1, math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(b - d))) * 6371
+            if date == str(r["record_date"]) and (a, b) != (c, d) and far <= 500:
+                theirs.append(float(t) - usual[city])
+        assert r["neighbors"] == len(theirs) > 0
+        assert abs(r["neighbor_departure"] - np.median(theirs)) < 1e-9
+        assert abs(r["difference"] - r["departure"] + np.median(theirs)) < 1e-9
