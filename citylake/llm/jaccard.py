@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from citylake.llm.arrow import map_slices
 from citylake.llm.components import SALTS, connected_components
 from citylake.llm.storage import stored
-from citylake.session import broadcast_if_bounded
+from citylake.session import BROADCAST_ROW_LIMIT, broadcast_if_bounded
 
 # A prefix is longer by one token for each so many tokens of its document.
 EXTENSION = 8
@@ -35,6 +35,13 @@ EXTENSION = 8
 # of its own. Each tile is sent once for every other one, so there are WIDE of them at most, more only
 # if a tile would outgrow TILE_LIMIT.
 TILE_TOKENS, WIDE, TILE_LIMIT = 1 << 18, 8, 1 << 23
+# Rows of a table about documents that is broadcast, at most. The driver holds several such tables at
+# once, so they stay much smaller than a single lookup may be.
+LOOKUP_ROWS = 100_000
+
+
+def _lookup(df: DataFrame) -> DataFrame:
+    return broadcast_if_bounded(df, LOOKUP_ROWS)
 
 
 def ngram_tokens(text: str | None, n: int) -> np.ndarray:
@@ -95,7 +102,7 @@ def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
     # Partners are alike in size, so they are in the same band of sizes or in neighbouring ones.
     keys = keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     first = keys.groupBy("token", "band").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    links = keys.join(broadcast_if_bounded(first), ["token", "band"]).select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
+    links = keys.join(_lookup(first), ["token", "band"]).select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(links).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
@@ -109,7 +116,9 @@ def _with_tokens(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
         right = [i for i, s in enumerate(sets) if _digest(s) == same[i]]
         return [[c[i] for i in right] for c in (*kept, sets)]
 
-    found = _with_key(docs).join(broadcast_if_bounded(members), "key").select("cluster", "tiles", "row", "same", "text")
+    # Only the keys are broadcast; the few texts that they leave are shuffled to the rest.
+    texts = _with_key(docs).join(broadcast_if_bounded(members.select("key"), BROADCAST_ROW_LIMIT // 2), "key", "left_semi")
+    found = texts.join(_lookup(members), "key").select("cluster", "tiles", "row", "same", "text")
     return map_slices(found, describe, "cluster bigint, tiles bigint, row bigint, tokens array<bigint>")
 
 
@@ -180,7 +189,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     """``members`` (``cluster, size``) with the number of tiles into which their cluster is cut."""
     total = members.groupBy("cluster").agg(F.sum("size").alias("total"))
     tiles = F.least(F.ceil(F.col("total") / TILE_TOKENS), F.greatest(F.lit(WIDE), F.ceil(F.col("total") / TILE_LIMIT)))
-    return members.join(broadcast_if_bounded(total.select("cluster", tiles.cast("bigint").alias("tiles"))), "cluster")
+    return members.join(_lookup(total.select("cluster", tiles.cast("bigint").alias("tiles"))), "cluster")
 
 
 def _links(members: DataFrame, percent: int) -> DataFrame:
@@ -229,8 +238,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
         .select("same", "size", "r.*", "first"),
         "classes",
     )
-    distinct = sets.select("row", "size", "prefix").join(broadcast_if_bounded(classes.select("row")), "row", "left_semi")
-    members = _tiles(classes.drop("first").join(broadcast_if_bounded(_clusters(distinct, percent)), "row"))
+    distinct = sets.select("row", "size", "prefix").join(_lookup(classes.select("row")), "row", "left_semi")
+    members = stored(_tiles(classes.drop("first").join(_lookup(_clusters(distinct, percent)), "row")), "members")
     links = _links(_with_tokens(docs, members.select("key", "cluster", "tiles", "row", "same"), n), percent)
     groups = connected_components(links).withColumnRenamed("node", "row")
     named = stored(
@@ -240,7 +249,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     smallest = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     named = named.withColumn("salt", _spread("same")).join(smallest, ["group", "salt"]).select("same", "component_id")
     # Copies of one text may be very many: their class is joined by broadcast or in salted parts.
-    return sets.select("doc_id", "size", "same").join(broadcast_if_bounded(named), "same", "left").select(
+    return sets.select("doc_id", "size", "same").join(_lookup(named), "same", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),

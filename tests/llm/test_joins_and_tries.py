@@ -36,9 +36,10 @@ def _components(texts):
     return group
 
 
-@pytest.mark.parametrize("tile", [1 << 16, 300])
-def test_similar_documents_match_all_pairs(spark, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "lookup"), [(1 << 16, jaccard.LOOKUP_ROWS), (300, jaccard.LOOKUP_ROWS), (300, 5)])
+def test_similar_documents_match_all_pairs(spark, monkeypatch, tile, lookup):
     monkeypatch.setattr(jaccard, "TILE_TOKENS", tile)
+    monkeypatch.setattr(jaccard, "LOOKUP_ROWS", lookup)
     rng = random.Random(5)
     texts = [None, "", " \n", "one", "One", "two words", "é É", "É É", "a b c", "a b c", "a b c d"]
     passage = _words(rng, 60)
