@@ -42,7 +42,7 @@ class _Cutter:
 
         def cut(ids, texts):
             rows = [
-                (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part), *([np.frombuffer(part, "<u4")] if self.with_ids else []))
+                (doc, at // step, at // 4, len(part) // 4, zlib.crc32(part), *([np.frombuffer(part, "<i4")] if self.with_ids else []))
                 for doc, tokens in zip(ids, encoder.encode_all(texts))
                 for whole in (tokens + end,)
                 for at in range(0, len(whole), step)
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     return map_slices(
         docs.select("doc_id", "text"),
         _Cutter(tokenizer_path, capacity, end_id, with_ids),
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<bigint>" if with_ids else ""),
+        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<int>" if with_ids else ""),
     )
 
 
@@ -190,4 +190,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     names = [c.split(" ")[0] for c in columns]
     placed = ranked.select(*names, "rank").mapInArrow(settle, ", ".join([*columns, "sequence_id bigint", "offset bigint"]))
     # The tokens stay out of the ranking and meet their places once, at the end.
-    return placed.join(whole.select("row", "ids"), "row").drop("row") if with_ids else placed
+    if not with_ids:
+        return placed
+    tokens = whole.select("row", "ids")
+    return placed.join(tokens, "row").drop("row").withColumn("ids", F.col("ids").cast("array<bigint>"))

@@ -13,8 +13,9 @@ import numpy as np
 
 from citylake.llm.characters import bare_words, category, is_latin
 
-# Distinct words remembered per process.
-CACHE_WORDS = 600_000
+# Distinct words remembered per process, about 200 bytes each. Most words of a large corpus are rare,
+# so more of them would take memory and save little.
+CACHE_WORDS = 200_000
 # Longer words are encoded each time they occur.
 CACHE_CHARS = 64
 
