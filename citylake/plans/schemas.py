@@ -88,14 +88,14 @@ PARTITION_COLUMNS = {
     "Time": ("year", "month"),
 }
 
-# How rows are spread over writing tasks (see citylake.sources.lake.write_table): the
-# travel and reading tables are large with few, uneven months; WorldTemp and Time are
-# small with a folder for every month since 1743.
+# How rows are spread over writing tasks (see citylake.sources.lake.write_table): the builders
+# of the travel, reading and temperature tables leave their rows together by date already;
+# Time is small with a folder for every month since 1743.
 WRITE_SPREAD = {
-    "Immigration": "rebalance",
-    "WorldTemp": "hash",
+    "Immigration": "keep",
+    "WorldTemp": "keep",
     "Demographic": "rebalance",
-    "Pollution": "rebalance",
+    "Pollution": "keep",
     "Airline": "rebalance",
     "Time": "hash",
 }

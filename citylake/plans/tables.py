@@ -1,7 +1,7 @@
 """Builders of the six curated tables.
 
-Each builder is a pure DataFrame -> DataFrame function: it triggers no action and writes
-nothing (writing is done by :mod:`citylake.plans.lake`). Every builder removes repeated
+Each builder is a pure DataFrame -> DataFrame function: it writes nothing (writing is done
+by :mod:`citylake.plans.lake`). Every builder removes repeated
 rows *after* its projection and clean-up, because values that differ in the source can
 become equal once decoded or upper-cased, and removing repeats is what fixes each
 table's grain.
@@ -108,6 +108,14 @@ def decode_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
     )
 
 
+def distinct_in_ranges(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` without repeated rows, each partition holding one range of ``columns``.
+
+    Equal rows meet in one partition, so repeats are removed after this single shuffle. Removing them
+    before it as well would hold nearly every row in memory for nothing, since few are repeated."""
+    return df.repartitionByRange(*columns).distinct()
+
+
 RAW_TRAVEL_COLUMNS = (
     "cicid i94yr i94mon i94cit i94res i94port arrdate i94mode i94addr depdate i94bir i94visa "
     "biryear gender airline fltno src_file"
@@ -119,9 +127,11 @@ def decode_distinct_travel(travel: DataFrame, codes: CodeLists) -> DataFrame:
 
     Repeats are removed before decoding, while a row still holds short codes instead of
     labels. A record occurs once per file apart from its copies, so decoding can make no new
-    repeats as long as a port code's labels differ once trimmed."""
+    repeats as long as a port code's labels differ once trimmed. The result lies in ranges of
+    arrival dates, so it can be written by month without moving the labels."""
     ports = codes.ports.withColumn("i94prtl", trim_spaces("i94prtl")).distinct()
-    return decode_travel(travel.select(*RAW_TRAVEL_COLUMNS).distinct(), replace(codes, ports=ports))
+    rows = distinct_in_ranges(travel.select(*RAW_TRAVEL_COLUMNS), "arrdate", "cicid")
+    return decode_travel(rows, replace(codes, ports=ports))
 
 
 def with_year_month(df: DataFrame, date_col: str) -> DataFrame:
@@ -150,9 +160,12 @@ def build_worldtemp(temperature: DataFrame) -> DataFrame:
             F.upper("City").alias("city"),
             F.upper("Country").alias("country"),
         )
-        .distinct()
     )
-    typed = readings.select(
+    # A fixed number of partitions, since each month has a folder of its own and small tables would
+    # otherwise be written by one task.
+    session = temperature.sparkSession
+    tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    typed = readings.repartition(tasks, "dt").distinct().select(
         parse_date_text("dt").alias("record_date"),
         text_to_double("AverageTemperature").alias("averagetemperature"),
         text_to_double("AverageTemperatureUncertainty").alias("averagetemperatureuncertainty"),
@@ -231,7 +244,9 @@ def pollution_rows(air_quality: DataFrame, remove_repeats: bool) -> DataFrame:
         cols.append(F.col(f"{g}_units"))
         cols += [text_to_double(f"{g}_{m}").alias(f"{g}_{m}") for m in _MEASURES]
     renamed = air_quality.select(*cols)
-    complete = drop_incomplete(renamed.distinct() if remove_repeats else renamed)
+    complete = drop_incomplete(renamed)
+    if remove_repeats:
+        complete = distinct_in_ranges(complete, "date_local", "no")
     typed = complete.withColumn("date_local", parse_date_text("date_local"))
     return with_year_month(typed, "date_local")
 

@@ -36,12 +36,14 @@ def write_table(
       monthly readings or a calendar): rows are hashed by the partition columns over the
       cluster's default parallelism, so thousands of small folders are written by all
       task slots at once instead of being merged into a few tasks.
+    * ``keep`` (for rows that are together by date already): every task writes what it has,
+      without another shuffle.
     """
     if partition_by and spread == "hash":
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    elif partition_by:
+    elif partition_by and spread != "keep":
         df = df.hint("rebalance", *partition_by)
-    # Counted after the shuffle: a map stage that runs again would count its rows twice.
+    # Counted in the writing stage: a map stage that runs again would count its rows twice.
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).option("partitionOverwriteMode", overwrite_scope)
     if partition_by:

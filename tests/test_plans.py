@@ -1,8 +1,11 @@
 """Physical plans: lookups broadcast, flows aggregate once, no Python on the hot path."""
 
+import pytest
+
 from citylake.plans import flows
 from citylake.plans import tables as T
-from citylake.sources.raw import TRAVEL, CodeLists, read_raw
+from citylake.plans.schemas import WRITE_SPREAD
+from citylake.sources.raw import AIR_QUALITY, TEMPERATURE, TRAVEL, CodeLists, read_raw
 
 
 def _plan(df) -> str:
@@ -53,3 +56,22 @@ def test_flagship_reads_only_its_month(spark, data_root):
     assert {f.split("/")[-4] for f in monthly} == {"Immigration", "Pollution"}
     assert all("/year=2016/month=1/" in f for f in monthly)
     assert "Python" not in _plan(trend)
+
+
+def _row_shuffles(df) -> int:
+    """Shuffles of the plan, without those of the port list."""
+    return sum("Exchange " in line and "Broadcast" not in line and "i94prtl" not in line for line in _plan(df).splitlines())
+
+
+def test_immigration_is_shuffled_once(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    assert _row_shuffles(T.build_immigration(read_raw(spark, src, TRAVEL), CodeLists.read(spark, src))) == 1
+    assert WRITE_SPREAD["Immigration"] == "keep"
+
+
+@pytest.mark.parametrize(
+    ("name", "build", "source"), [("Pollution", T.build_pollution, AIR_QUALITY), ("WorldTemp", T.build_worldtemp, TEMPERATURE)]
+)
+def test_dated_readings_are_shuffled_once(spark, data_root, name, build, source):
+    assert _row_shuffles(build(read_raw(spark, f"{data_root}/sf0.001", source))) == 1
+    assert WRITE_SPREAD[name] == "keep"
