@@ -16,17 +16,17 @@ from citylake.sources.files import finished_folders
 
 # Changes of the table of current records that readers merge before it is written anew.
 MOST_CHANGES = 8
+# What finding each record's latest batch and stay needs of the travel records.
+STAY_COLUMNS = ["cicid", "i94yr", "i94mon", "i94port", "arrdate", "depdate", "src_file"]
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    """One row per ``cicid``: the whole row of the latest batch, and the ``files`` of all."""
-    columns = [c for c in rows.columns if c != "files"]
-    latest = F.max_by(F.struct(*(c for c in columns if c != "cicid")), F.struct("i94yr", "i94mon", "src_file"))
-    return (
-        rows.groupBy("cicid")
-        .agg(latest.alias("r"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("files")))).alias("files"))
-        .select(*[F.col(c) if c == "cicid" else F.col(f"r.{c}") for c in columns], "files")
-    )
+    """One row per ``cicid``: the whole row of the latest batch, and the ``files`` of all.
+
+    Most ids occur once, so rows are compared after a single shuffle, without a pass before it."""
+    same = Window.partitionBy("cicid").orderBy(*(F.desc(c) for c in ("i94yr", "i94mon", "src_file")))
+    files = F.array_sort(F.array_distinct(F.flatten(F.collect_set("files").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))))
+    return rows.withColumns({"files": files, "place": F.row_number().over(same)}).where("place = 1").drop("place")
 
 
 def merge_batches(stored: DataFrame | None, batches: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from citylake.plans import flows
+from citylake.plans import flows, visitors
 from citylake.plans import tables as T
 from citylake.plans.schemas import WRITE_SPREAD
 from citylake.sources.raw import AIR_QUALITY, TEMPERATURE, TRAVEL, CodeLists, read_raw
@@ -75,3 +75,9 @@ def test_immigration_is_shuffled_once(spark, data_root):
 def test_dated_readings_are_shuffled_once(spark, data_root, name, build, source):
     assert _row_shuffles(build(read_raw(spark, f"{data_root}/sf0.001", source))) == 1
     assert WRITE_SPREAD[name] == "keep"
+
+
+def test_merging_batches_needs_no_pass_before_the_shuffle(spark, data_root):
+    merged = visitors.merge_batches(None, read_raw(spark, f"{data_root}/sf0.001", TRAVEL))
+    assert _row_shuffles(merged) == 1
+    assert "Aggregate" not in _plan(merged)
