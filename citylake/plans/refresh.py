@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions import sas_days_to_date
 from citylake.plans.lake import read_lake_table, table_path
+from citylake.plans.schemas import WRITE_SPREAD
 from citylake.plans.tables import build_immigration
 from citylake.sources.lake import write_table
 from citylake.sources.raw import CodeLists
@@ -51,5 +52,6 @@ def refresh_immigration_months(
         ("year", "month"),
         mode="overwrite",
         overwrite_scope="dynamic",
+        spread=WRITE_SPREAD["Immigration"],
     )
     return read_lake_table(spark, lake_root, "Immigration")
