@@ -11,6 +11,7 @@ class, and scoring a text is a mean over its n-grams' rows.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from functools import cache
 
@@ -71,6 +72,20 @@ def text_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return keys.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)
 
 
+def pack_bag(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A bag in about a quarter of its size. Its sorted buckets are written as gaps, and of all numbers
+    first the lowest bytes, then the next ones, which are nearly always 0."""
+    gaps = np.diff(keys, prepend=0)
+    planes = [gaps, gaps >> 8, gaps >> 16, counts, counts >> 8]
+    return zlib.compress(b"".join((p & 255).astype(np.uint8).tobytes() for p in planes), 1)
+
+
+def unpack_bag(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bag that :func:`pack_bag` was given."""
+    low, middle, high, count, more = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(5, -1).astype(np.int32)
+    return np.cumsum(low | middle << 8 | high << 16, dtype=np.int32), (count | more << 8).astype(np.uint16)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     e = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -101,7 +116,9 @@ def _share(counts: np.ndarray) -> np.ndarray:
 
 def _train(bags, labels, n_classes: int, dim: int, epochs: int, rate: float, seed: int):
     rng = np.random.default_rng(seed)
-    vectors = (rng.standard_normal((1 << BUCKET_BITS, dim)) / dim).astype(np.float32)
+    vectors = np.empty((1 << BUCKET_BITS, dim), np.float32)
+    for part in np.split(vectors, 64):
+        part[:] = rng.standard_normal(part.shape) / dim
     layer = np.zeros((dim, n_classes), np.float32)
     bias = np.zeros(n_classes, np.float32)
     # Per-row step sizes: rare n-grams keep learning after frequent ones have settled.
@@ -109,10 +126,10 @@ def _train(bags, labels, n_classes: int, dim: int, epochs: int, rate: float, see
     seen_l = 1e-2
     for _ in range(epochs):
         for i in rng.permutation(len(bags)):
-            keys, share = bags[i]
+            keys, counts = unpack_bag(bags[i])
             if not len(keys):
                 continue
-            share = _share(share)
+            share = _share(counts)
             mean = GAIN * (share @ vectors[keys])
             error = softmax(mean @ layer + bias)
             error[labels[i]] -= 1
@@ -130,7 +147,8 @@ def _train(bags, labels, n_classes: int, dim: int, epochs: int, rate: float, see
 
 
 def fit(rows: list[tuple], classes: list, dim: int = 8, epochs: int = 5, rate: float = 0.1, seed: int = 7):
-    """Train on ``rows`` of ``(bag, class)`` and calibrate on every fifth of them.
+    """Train on ``rows`` of ``(packed bag, class)`` and calibrate on every fifth of them. Bags are
+    unpacked one at a time.
 
     Returns the model and, for the calibration rows, ``(probabilities, class positions)``.
     """
@@ -141,7 +159,8 @@ def fit(rows: list[tuple], classes: list, dim: int = 8, epochs: int = 5, rate: f
     table, bias = _train([rows[i][0] for i in learn], labels[learn], len(classes), dim, epochs, rate, seed)
     model = SubwordModel(classes, table, bias)
     check = np.flatnonzero(held if held.any() else ~held)
-    logits = np.array([bias + GAIN * (_share(rows[i][0][1]) @ table[rows[i][0][0]]) for i in check]).reshape(-1, len(classes))
+    bags = (unpack_bag(rows[i][0]) for i in check)
+    logits = np.array([bias + GAIN * (_share(counts) @ table[keys]) for keys, counts in bags]).reshape(-1, len(classes))
     if len(check):
         loss = {t: -np.log(softmax(logits / t)[np.arange(len(check)), labels[check]] + 1e-9).mean() for t in (0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0)}
         model.temperature = min(loss, key=loss.get)
@@ -165,16 +184,15 @@ def sample_per_label(rows: DataFrame, bounds: dict | int) -> DataFrame:
 
 
 def labelled_bags(rows: DataFrame) -> list[tuple]:
-    """``(bag, label)`` of each of ``rows`` (``doc_id, text, label``), a bounded sample. Bags
-    are built in tasks; texts stay there."""
+    """``(packed bag, label)`` of each of ``rows`` (``doc_id, text, label``), a bounded sample. Bags
+    are built and packed in tasks; texts stay there."""
 
     def bags(ids, texts, labels):
-        out = [text_bag(t) for t in texts]
-        return ids, labels, [k.tobytes() for k, _ in out], [n.tobytes() for _, n in out]
+        return ids, labels, [pack_bag(*text_bag(t)) for t in texts]
 
     kind = rows.schema["label"].dataType.simpleString()
-    found = map_slices(rows.select("doc_id", "text", "label"), bags, f"doc_id bigint, label {kind}, keys binary, counts binary")
+    found = map_slices(rows.select("doc_id", "text", "label"), bags, f"doc_id bigint, label {kind}, bag binary")
     return [
-        ((np.frombuffer(r["keys"], np.int32), np.frombuffer(r["counts"], np.uint16)), r["label"])
+        (bytes(r["bag"]), r["label"])
         for r in sorted(found.collect(), key=lambda r: (r["doc_id"] * 2654435761 % 2**32, str(r["label"])))
     ]
