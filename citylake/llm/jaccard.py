@@ -94,15 +94,15 @@ def _clusters(signatures: DataFrame, percent: int) -> DataFrame:
     # A little wider than the largest ratio of partners' sizes, so that rounding does no harm.
     band = F.floor(F.log(size) / (1.000001 * math.log(100 / percent))) if percent < 100 else size
     prefix = signatures.select("row", "size", F.explode("prefix").alias("token"))
-    often = prefix.groupBy("token").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    # Windows count and link tokens where they lie, so each is shuffled once for its count and once to its document.
+    often = prefix.withColumn("documents", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("documents > 1")
     costly = Window.partitionBy("row").orderBy(F.desc("documents"), "token")
-    keys = prefix.join(often, "token").withColumn("place", F.row_number().over(costly))
+    keys = often.withColumn("place", F.row_number().over(costly))
     # A partner is no smaller than `least`, so its own extension covers the tokens left out here too.
     keys = stored(keys.where(F.col("place") > F.floor(least / EXTENSION)).select("row", "token", band.alias("band")), "keys")
     # Partners are alike in size, so they are in the same band of sizes or in neighbouring ones.
-    keys = keys.select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-    first = keys.groupBy("token", "band").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    links = keys.join(_lookup(first), ["token", "band"]).select(F.col("row").alias("a"), F.col("first").alias("b")).distinct()
+    keys = keys.repartition("token").select("row", "token", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    links = keys.select(F.col("row").alias("a"), F.min("row").over(Window.partitionBy("token", "band")).alias("b")).where("a <> b").distinct()
     return connected_components(links).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
@@ -186,8 +186,9 @@ def similar_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """``members`` (``cluster, size``) with the number of tiles into which their cluster is cut."""
-    total = members.groupBy("cluster").agg(F.sum("size").alias("total"))
+    """``members`` (``cluster, size``) with the number of tiles into which their cluster is cut. Clusters
+    of a single set are left out."""
+    total = members.groupBy("cluster").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     tiles = F.least(F.ceil(F.col("total") / TILE_TOKENS), F.greatest(F.lit(WIDE), F.ceil(F.col("total") / TILE_LIMIT)))
     return members.join(_lookup(total.select("cluster", tiles.cast("bigint").alias("tiles"))), "cluster")
 
@@ -238,16 +239,17 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
         .select("same", "size", "r.*", "first"),
         "classes",
     )
-    distinct = sets.select("row", "size", "prefix").join(_lookup(classes.select("row")), "row", "left_semi")
-    members = stored(_tiles(classes.drop("first").join(_lookup(_clusters(distinct, percent)), "row")), "members")
+    # Copies take part in the search for clusters: telling them from first rows would shuffle all prefixes.
+    members = stored(_tiles(classes.drop("first").join(_lookup(_clusters(sets, percent)), "row")), "members")
     links = _links(_with_tokens(docs, members.select("key", "cluster", "tiles", "row", "same"), n), percent)
     groups = connected_components(links).withColumnRenamed("node", "row")
-    named = stored(
-        classes.join(groups, "row", "left").select("same", "first", F.coalesce("component", "row").alias("group")), "groups"
-    )
-    smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = stored(classes.join(groups, "row", "left").select("same", "first", F.col("component").alias("group")), "groups")
+    # Only classes with partners look for the smallest id of their group.
+    linked = named.where("group is not null")
+    smallest = linked.groupBy("group").agg(F.min("first").alias("component_id"))
     smallest = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    named = named.withColumn("salt", _spread("same")).join(smallest, ["group", "salt"]).select("same", "component_id")
+    linked = linked.withColumn("salt", _spread("same")).join(smallest, ["group", "salt"]).select("same", "component_id")
+    named = named.where("group is null").select("same", F.col("first").alias("component_id")).unionByName(linked)
     # Copies of one text may be very many: their class is joined by broadcast or in salted parts.
     return sets.select("doc_id", "size", "same").join(_lookup(named), "same", "left").select(
         "doc_id",

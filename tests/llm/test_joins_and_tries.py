@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from citylake.llm import alignment, jaccard, trie
+from citylake.llm import alignment, jaccard, storage, trie
 
 BYTE_BPE, PIECE_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -58,6 +58,22 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, tile, lookup):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(_shingles(t)) for i, t in enumerate(texts)}
 
 
+def test_prefixes_are_shuffled_once_by_token_and_once_by_document(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return storage.stored(df, name)
+
+    monkeypatch.setattr(jaccard, "stored", stored)
+    monkeypatch.setattr(jaccard, "LOOKUP_ROWS", 0)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(3, text), (2, text + " x"), (1, text), (0, "alone here now")], "doc_id long, text string")
+    got = {(r["doc_id"], r["component_id"]) for r in jaccard.similar_documents(docs).collect()}
+    assert got == {(3, 1), (2, 1), (1, 1), (0, 0)}
+    assert plans["keys"].count("Exchange hashpartitioning") == 2
+
+
 def test_similar_documents_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "x y z"), (None, None)], "doc_id bigint, text string")
     got = Counter(map(tuple, jaccard.similar_documents(docs).collect()))
