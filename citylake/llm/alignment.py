@@ -27,6 +27,8 @@ from citylake.session import broadcast_if_bounded
 
 # Stretches remembered per process, in an older and a younger half; longer ones are aligned each time.
 CACHE_STRETCHES, CACHE_CHARS = 800_000, 40
+# Simple stretches that are given to the tokenizers as one text.
+RUN_STRETCHES = 4096
 # Where a text with white space beside its spaces is cut; otherwise every space is a cut.
 _CUT = re.compile(r"(?<=\S) (?=.)", re.S)
 _WIDE = re.compile(r"\s | $|^ ")
@@ -69,7 +71,35 @@ class Aligner:
         self.older: dict[str, tuple | bool] = {}
 
     def _align(self, stretches: list[str]) -> None:
-        """Align stretches, all at once. They lack their first space, which B adds by itself."""
+        """Align stretches, those of printable ASCII without spaces in runs, joined by the spaces at which they
+        were cut."""
+        simple = [s for s in stretches if s.isascii() and s.isprintable() and s and " " not in s]
+        rest = list(set(stretches).difference(simple))
+        for at in range(0, len(simple), RUN_STRETCHES):
+            run = simple[at : at + RUN_STRETCHES]
+            if not self._align_run(run):
+                rest += run
+        self._align_each(rest)
+
+    def _align_run(self, stretches: list[str]) -> bool:
+        """Align stretches as one text. False if tokens don't spell it, or don't end where a stretch does."""
+        text = " ".join(stretches)
+        coded, pieces = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        ids = [coded.ids, [p.id for p in pieces]]
+        raw = b" " + text.encode()
+        if any(b"".join(map(table.__getitem__, side)) != raw for table, side in zip((self.a_bytes, self.b_bytes), ids)):
+            return False
+        bounds = np.cumsum([len(s) + 1 for s in stretches])
+        # Spans end in characters (A), and in bytes without the added space (B).
+        ends = [np.array([end for _, end in coded.offsets]), np.array([p.end for p in pieces]) + 1]
+        until = [np.searchsorted(e, bounds, "right") for e in ends]
+        if any((e[u - 1] != bounds).any() for e, u in zip(ends, until)):
+            return False
+        self._remember(stretches, bounds, [np.array(side) for side in ids], ends, [np.diff(u, prepend=0) for u in until])
+        return True
+
+    def _align_each(self, stretches: list[str]) -> None:
+        """Align stretches one by one. They lack their first space, which B adds by itself."""
         spaced = [" " + s for s in stretches]
         raw = [s.encode() for s in spaced]
         coded = self.a.encode_batch(spaced, add_special_tokens=False)
@@ -79,7 +109,7 @@ class Aligner:
         same = [r == a == b for r, a, b in zip(raw, *texts)]
         if not all(same):
             self.known.update((s, False) for s, ok in zip(stretches, same) if not ok)
-            return self._align([s for s, ok in zip(stretches, same) if ok])
+            return self._align_each([s for s, ok in zip(stretches, same) if ok])
         if not stretches:
             return None
         bounds = np.cumsum([len(r) for r in raw])
@@ -95,8 +125,12 @@ class Aligner:
             # Spans tell where tokens end unless characters have several bytes; then decoded bytes do.
             ends.append(np.where(np.repeat(plain, n), np.repeat(starts, n) + span, np.cumsum(sizes[ids[-1]])))
             counts.append(n)
-        (a, b), (a_ends, b_ends) = ids, ends
+        self._remember(stretches, bounds, ids, ends, counts)
 
+    def _remember(self, stretches: list[str], bounds: np.ndarray, ids: list, ends: list, counts: list) -> None:
+        """Keep the groups and links of stretches that end at ``bounds``, from both sides' tokens, their ends and
+        their number in each stretch."""
+        (a, b), (a_ends, b_ends) = ids, ends
         # Each piece between two neighbouring ends lies in one token of either side: a link.
         cuts = np.union1d(a_ends, b_ends)
         links = (a[np.searchsorted(a_ends, cuts)] << 32 | b[np.searchsorted(b_ends, cuts)]).tobytes()

@@ -105,6 +105,17 @@ def _aligned(text, a, b):
     return links, groups
 
 
+def test_joined_words_align_like_single_ones():
+    words = ["plain", "words,", "<s>", "<|endoftext|>", "x=1;", "--", "don't", "12345", "a\\b", "▁", "naïve", "zzzzqqqq", " two", "tab\tbed"]
+    joined, single = (alignment.Aligner(BYTE_BPE, PIECE_BPE) for _ in range(2))
+    runs = []
+    whole = joined._align_run
+    joined._align_run = lambda run: runs.append(len(run)) or whole(run)
+    joined._align(words)
+    single._align_each(words)
+    assert joined.known == single.known and runs == [10]
+
+
 def test_alignment_matches_token_by_token(spark):
     texts = [
         None, "", " ", "\n", " x", "x  ", "a <|endoftext|> <s> </s> <unk> <0x41> b", "x▁y", "日本語 😀😀 é \r\n {\r\n }\r x;\r\n",
